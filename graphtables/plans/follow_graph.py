@@ -142,6 +142,14 @@ def adult_subgraph(spark: SparkSession, data_dir: str, min_age: int = 30) -> Gra
     return st.subgraph(follow_graph(spark, data_dir, ["name", "age"]), F.col("age") >= min_age)
 
 
+ADULT_SUBGRAPH_VERTICES_SQL = f"WITH {VERTICES_CTE} SELECT id, name, age FROM vertices WHERE age >= 30"
+
+
+def adult_subgraph_vertices(spark: SparkSession, data_dir: str, min_age: int = 30) -> DataFrame:
+    """Vertex rows of the adult sub-graph, isolated survivors included."""
+    return adult_subgraph(spark, data_dir, min_age).vertices.select("id", "name", "age")
+
+
 def adult_follow_subgraph(spark: SparkSession, data_dir: str, min_age: int = 30) -> DataFrame:
     """Edge rows of the adult sub-graph (its vertex table is ``adult_subgraph(...).vertices``)."""
     return adult_subgraph(spark, data_dir, min_age).edges
