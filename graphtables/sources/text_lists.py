@@ -39,8 +39,7 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     split into lines is a Spark expression.  Files therefore must fit one task's memory, which
     holds for exported edge-list parts.
     """
-    files = spark.read.option("wholetext", True).text(paths).select(
-        F.input_file_name().alias("file_name"), F.col("value"))
+    files = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     # A final newline does not start another line; a carriage return before it is dropped.
     body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
     lines = files.select("file_name", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))
