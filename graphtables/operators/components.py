@@ -35,7 +35,7 @@ def connected_components(graph: Graph, state_dir: str | None = None, compact_eve
             .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
             .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
     store = RoundStore(spark, "components", state_dir, {"compact_every": compact_every},
-                       {"drops": {"size": F.count(F.lit(1))}, "labels": {"size": F.count(F.lit(1))}})
+                       {"drops": {"size": F.lit(True)}, "labels": {"size": F.lit(True)}})
     try:
         full_round = store.last_round("labels")
         if full_round is None:

@@ -45,7 +45,7 @@ def shortest_paths(graph: Graph, source: int, weight: Column | str = "weight", w
     edges = edges.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
     store = RoundStore(spark, "shortest-paths", state_dir,
                        {"source": source, "routes": with_routes, "weight": str(weight)},
-                       {"best": {"changed": F.count_if(F.col("changed"))}})
+                       {"best": {"changed": F.col("changed")}})
     path_cols = ["distance", "hops"] + (["route"] if with_routes else [])
     try:
         r = store.last_round("best")
@@ -111,7 +111,7 @@ def hop_distances(graph: Graph, source: int, state_dir: str | None = None) -> Da
     spark = graph.edges.sparkSession
     edges = _cached_edges(graph.edges.select("src", "dst").distinct(), ["src", "dst"])
     store = RoundStore(spark, "hop-distances", state_dir, {"source": source},
-                       {"level": {"size": F.count(F.lit(1))}})
+                       {"level": {"size": F.lit(True)}})
     try:
         r = store.last_round("level")
         if r is None:
@@ -155,7 +155,7 @@ def longest_paths(graph: Graph, weight: Column | str | None = "weight", state_di
         F.lit(1) + (F.col(weight) if isinstance(weight, str) else weight)).cast("bigint")
     edges = _cached_edges(graph.edges.select("src", "dst", cost.alias("cost")), ["src", "dst", "cost"])
     store = RoundStore(spark, "longest-paths", state_dir, {"weight": str(weight)},
-                       {"paths": {"size": F.count(F.lit(1))}})
+                       {"paths": {"size": F.lit(True)}})
     try:
         r = store.last_round("paths")
         if r is None:
@@ -204,7 +204,7 @@ def descendant_counts(edges: DataFrame, state_dir: str | None = None) -> DataFra
     spark = edges.sparkSession
     e = _cached_edges(edges.select("src", "dst").distinct(), ["src", "dst"])
     store = RoundStore(spark, "descendants", state_dir, {},
-                       {"pairs": {"size": F.count(F.lit(1)), "loops": F.count_if(F.col("anc") == F.col("desc"))}})
+                       {"pairs": {"size": F.lit(True), "loops": F.col("anc") == F.col("desc")}})
     try:
         r = store.last_round("pairs")
         if r is None:

@@ -40,7 +40,7 @@ def pregel(graph: Graph, init: dict[str, Column], send: Column, merge: Callable[
     ecols = edge_columns or []
     edges = graph.edges.select("src", "dst", *ecols).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
     store = RoundStore(spark, job, state_dir, {"state": state_cols, "max_rounds": max_rounds},
-                       {"state": {"active": F.count_if(F.col(ACTIVE))}})
+                       {"state": {"active": F.col(ACTIVE)}})
 
     def apply_update(df: DataFrame) -> DataFrame:
         # Evaluate all rules on the old values, then replace the state columns together.

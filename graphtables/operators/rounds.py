@@ -35,8 +35,8 @@ def _child(base: str, name: str) -> str:
 class RoundStore:
     """Round tables of one run of an iterative job.
 
-    ``metrics`` maps a table name to aggregate Columns (``{"active": F.count_if(...)}``)
-    observed whenever a round of that table is written.
+    ``metrics`` maps a table name to named row predicates (``{"active": F.col("delta") > tol}``);
+    the number of rows satisfying each is observed whenever a round of that table is written.
     """
 
     def __init__(self, spark: SparkSession, job: str, state_dir: str | None = None,
@@ -80,9 +80,10 @@ class RoundStore:
         obs = None
         if metrics:
             obs = Observation(f"{self.job}-{name}-{round_no}-{uuid.uuid4().hex[:6]}")
-            out = out.observe(obs, *[expr.alias(k) for k, expr in metrics.items()])
+            out = out.observe(obs, *[F.count_if(pred).alias(k) for k, pred in metrics.items()])
         out.write.mode("append").partitionBy("round").parquet(self._path(name))
-        stats = {k: (v if v is not None else 0) for k, v in (obs.get.items() if obs else [])}
+        seen = obs.get if obs else {}
+        stats = {k: int(seen.get(k) or 0) for k in metrics}
         self._stats[(name, round_no)] = stats
         return stats
 
@@ -91,8 +92,8 @@ class RoundStore:
         key = (name, round_no)
         if key not in self._stats:
             metrics = self.metrics.get(name, {})
-            row = self.read(name, round_no).agg(*[expr.alias(k) for k, expr in metrics.items()]).first()
-            self._stats[key] = {k: (row[k] if row[k] is not None else 0) for k in metrics}
+            row = self.read(name, round_no).agg(*[F.count_if(pred).alias(k) for k, pred in metrics.items()]).first()
+            self._stats[key] = {k: int(row[k] or 0) for k in metrics}
         return self._stats[key]
 
     def read(self, name: str, round_no: int) -> DataFrame:
