@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +27,21 @@ def _holdout(key_cols: list[str], fraction: float, salt: int = 0) -> F.Column:
     return F.pmod(h, F.lit(buckets)) < F.lit(int(fraction * buckets))
 
 
+def _fit(estimator: LogisticRegression, data: DataFrame, features: list[str]) -> F.Column:
+    """Fit a logistic regression and return its probability of the positive class as a Column.
+
+    Only the fitted coefficients (one number per feature) come back to the driver; scoring
+    is ``sigmoid(intercept + sum(coef * feature))`` in Spark expressions, so it runs in
+    generated code and no model object is shipped to the tasks.
+    """
+    model = estimator.fit(data)
+    coefs = [float(c) for c in model.coefficients.toArray()]
+    margin = F.lit(float(model.intercept))
+    for name, c in zip(features, coefs):
+        margin = margin + F.lit(c) * F.col(name)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
 # --- missing attribute: declared sex ------------------------------------------------------
 
 def _smoothed_rate(pos: F.Column, n: F.Column, prior: float, strength: float = 10.0) -> F.Column:
@@ -87,16 +101,16 @@ def predict_missing_sex(graph: Graph, holdout: float = 0.2) -> tuple[DataFrame,
     known = assembled.where(F.col("is_f").isNotNull())
     test_rows = _holdout(["id"], holdout)
     train, test = known.where(~test_rows), known.where(test_rows)
-    model = LogisticRegression(labelCol="is_f", featuresCol="features", maxIter=50, regParam=0.01).fit(train)
-    scored_test = model.transform(test)
-    acc = scored_test.agg(F.avg((F.col("prediction") == F.col("is_f")).cast("double")).alias("a"),
-                          F.avg("is_f").alias("p"), F.count(F.lit(1)).alias("n")).first()
+    prob = _fit(LogisticRegression(labelCol="is_f", featuresCol="features", maxIter=50, regParam=0.01), train,
+                SEX_FEATURES)
+    predicted = F.when(prob >= 0.5, F.lit(1.0)).otherwise(F.lit(0.0))
+    acc = test.agg(F.avg((predicted == F.col("is_f")).cast("double")).alias("a"),
+                   F.avg("is_f").alias("p"), F.count(F.lit(1)).alias("n")).first()
     metrics = {"heldout_accuracy": acc["a"], "majority_accuracy": max(acc["p"] or 0.0, 1 - (acc["p"] or 0.0)),
                "heldout_rows": acc["n"]}
-    unknown = model.transform(assembled.where(F.col("is_f").isNull()))
+    unknown = feats.where(F.col("is_f").isNull())
     preds = unknown.select(
-        "id", F.when(F.col("prediction") == 1.0, F.lit("f")).otherwise(F.lit("m")).alias("predicted_sex"),
-        vector_to_array("probability").getItem(1).alias("probability_f"))
+        "id", F.when(prob >= 0.5, F.lit("f")).otherwise(F.lit("m")).alias("predicted_sex"), prob.alias("probability_f"))
     declared = graph.vertices.select("id", F.col("sex").alias("declared_sex"))
     return declared.join(preds, "id", "inner"), metrics
 
@@ -150,11 +164,12 @@ def follow_link_prediction(graph: Graph, k: int = 10, hidden: float = 0.1) -> tu
     assembler = VectorAssembler(inputCols=LINK_FEATURES, outputCol="features")
     data = assembler.transform(train_feats)
     test_rows = _holdout(["user_id", "candidate"], 0.2, salt=1)
-    model = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01).fit(data.where(~test_rows))
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(data.where(test_rows)))
-    scored = model.transform(assembler.transform(link_features(links)))
-    scored = scored.select("user_id", "candidate", vector_to_array("probability").getItem(1).alias("score"),
-                           F.col("common").cast("bigint").alias("common"))
+    prob = _fit(LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01),
+                data.where(~test_rows), LINK_FEATURES)
+    held_out = train_feats.where(test_rows).select("label", prob.alias("score"))
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score").evaluate(held_out)
+    scored = link_features(links).select("user_id", "candidate", prob.alias("score"),
+                                         F.col("common").cast("bigint").alias("common"))
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("candidate"))
     top = scored.withColumn("position", F.row_number().over(w).cast("bigint")).where(F.col("position") <= k)
     return top.select("user_id", "position", "candidate", "score", "common"), {"auc": auc}

@@ -41,8 +41,9 @@ def stream_celebrity_follower_alerts(spark: SparkSession, data_dir: str, watched
 
 
 VALID_EVENTS_CTE = """valid AS (
-    SELECT DISTINCT event_id, src, dst, lower(trim(action)) AS action, weight, event_time FROM follow_events
-    WHERE lower(trim(action)) IN ('follow', 'unfollow') AND event_time IS NOT NULL),
+    SELECT event_id, src, dst, lower(trim(action)) AS action, weight, event_time, ingest_time FROM (
+        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_time) AS rn FROM follow_events
+        WHERE lower(trim(action)) IN ('follow', 'unfollow') AND event_time IS NOT NULL) WHERE rn = 1),
 decided AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY src, dst ORDER BY event_time DESC, event_id DESC) AS rn
                    FROM valid) WHERE rn = 1)"""
@@ -57,9 +58,7 @@ STREAM_HOURLY_FOLLOW_ACTIVITY_SQL = f"""WITH {VALID_EVENTS_CTE}
 SELECT date_trunc('hour', event_time) AS window_start, action, count(DISTINCT event_id) AS events,
        count(DISTINCT src) AS users FROM valid GROUP BY 1, 2"""
 
-STREAM_CELEBRITY_FOLLOWER_ALERTS_SQL = """WITH watched AS (
-    SELECT dst FROM follows GROUP BY dst HAVING count(*) >= 0.01 * (SELECT count(*) FROM follows)),
-first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_time) AS rn
-                         FROM follow_events) WHERE rn = 1)
-SELECT event_id, src, dst, event_time, ingest_time FROM first
-WHERE lower(trim(action)) = 'follow' AND event_time IS NOT NULL AND dst IN (SELECT dst FROM watched)"""
+STREAM_CELEBRITY_FOLLOWER_ALERTS_SQL = f"""WITH {VALID_EVENTS_CTE},
+watched AS (SELECT dst FROM follows GROUP BY dst HAVING count(*) >= 0.01 * (SELECT count(*) FROM follows))
+SELECT event_id, src, dst, event_time, ingest_time FROM valid
+WHERE action = 'follow' AND dst IN (SELECT dst FROM watched)"""

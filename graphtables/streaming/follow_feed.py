@@ -7,6 +7,10 @@ after a stop continues where it left off without losing or double-applying event
 scheduled job runs; a long-running service would start the same query with a processing-time
 trigger instead.  ``read_*`` functions turn an output folder into the current result.
 
+An event is the first valid delivery of its id to arrive (the batch jobs take the earliest
+by ingest time; the two agree when the feed arrives in ingest order, as the service's feed
+does).  Ids are remembered for a redelivery window of ingest time, then forgotten.
+
 Sinks that hold changing results (follow state, follower counts, hourly activity) are change
 logs: every micro-batch appends its changed rows tagged with the batch id, and the reader
 keeps the newest version per key.  A batch replayed after a failure writes the same rows
@@ -57,6 +61,16 @@ def _validity(events: DataFrame) -> DataFrame:
     return events.withColumn("reason", reason).withColumn("action", F.when(reason.isNull(), a).otherwise(F.col("action")))
 
 
+def _first_valid(events: DataFrame, redelivery_window: str) -> DataFrame:
+    """Valid deliveries, each event id once: the first delivery to arrive.
+
+    The feed arrives in ingest order, so the first arrival is the earliest delivery.  The
+    state of seen ids is kept for ``redelivery_window`` of ingest time and then dropped.
+    """
+    valid = _validity(events).where(F.col("reason").isNull()).drop("reason")
+    return valid.withWatermark("ingest_time", redelivery_window).dropDuplicatesWithinWatermark(["event_id"])
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -66,18 +80,19 @@ def _run(query) -> None:
 # --- current follow state ---------------------------------------------------------------
 
 def run_follow_state(spark: SparkSession, feed_path: str, file_glob: str | None = None, out_dir: str | None = None,
-                     max_files_per_trigger: int | None = None) -> str:
+                     max_files_per_trigger: int | None = None, redelivery_window: str = "1 day") -> str:
     """Maintain the current follow edges; returns the job folder.
 
     Valid events feed a stateful aggregation per ``(src, dst)`` pair keeping the greatest
     ``(event_time, event_id)`` with its action and weight, so late events still decide
-    when they are newest and redeliveries change nothing.  Changed pairs are appended per
+    when they are newest; redelivered ids are dropped before.  Changed pairs are appended per
     batch; invalid events go to a quarantine folder in the same batch.
     """
     base = out_dir or new_state_dir(spark, "follow-state")
     changes, quarantine = _child(base, "changes"), _child(base, "quarantine")
-    events = _validity(read_feed(spark, feed_path, file_glob, max_files_per_trigger))
-    decided = (events.where(F.col("reason").isNull())
+    feed = read_feed(spark, feed_path, file_glob, max_files_per_trigger)
+    events = _validity(feed)
+    decided = (_first_valid(feed, redelivery_window)
                .groupBy("src", "dst")
                .agg(F.max(F.struct("event_time", "event_id", "action", "weight")).alias("d")))
 
@@ -135,7 +150,7 @@ def _pair_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 
 def run_follower_counts(spark: SparkSession, feed_path: str, file_glob: str | None = None, out_dir: str | None = None,
-                        max_files_per_trigger: int | None = None) -> str:
+                        max_files_per_trigger: int | None = None, redelivery_window: str = "1 day") -> str:
     """Maintain follower counts per followed user; returns the job folder.
 
     A custom stateful operator (``applyInPandasWithState``) keeps, per pair, the newest
@@ -145,7 +160,7 @@ def run_follower_counts(spark: SparkSession, feed_path: str, file_glob: str | No
     """
     base = out_dir or new_state_dir(spark, "follower-counts")
     changes = _child(base, "changes")
-    events = _validity(read_feed(spark, feed_path, file_glob, max_files_per_trigger)).where(F.col("reason").isNull())
+    events = _first_valid(read_feed(spark, feed_path, file_glob, max_files_per_trigger), redelivery_window)
     deltas = events.select("src", "dst", "event_time", "event_id", "action").groupBy("src", "dst").applyInPandasWithState(
         _pair_deltas, _DELTA_SCHEMA, _PAIR_STATE, "update", GroupStateTimeout.NoTimeout)
 
@@ -181,8 +196,9 @@ def run_hourly_activity(spark: SparkSession, feed_path: str, file_glob: str | No
                         max_files_per_trigger: int | None = None) -> str:
     """Count valid events and their distinct actors per hour of event time; returns the job folder.
 
-    The stream keys a stateful aggregation by ``(hour window, action, src, event_id)``: this
-    de-duplicates redeliveries, and the event-time watermark (``lateness`` behind the newest
+    The stream keys a stateful aggregation by ``(hour window, action, src, event_id)`` and
+    keeps the earliest ingest time, so the report can count each event id once (in the window
+    of its earliest valid delivery); the event-time watermark (``lateness`` behind the newest
     event) accepts late events and lets the state of a window go once event time has passed
     its end by ``lateness``.  Each batch appends its new keys; the report counts them.
     """
@@ -191,10 +207,10 @@ def run_hourly_activity(spark: SparkSession, feed_path: str, file_glob: str | No
     events = _validity(read_feed(spark, feed_path, file_glob, max_files_per_trigger)).where(F.col("reason").isNull())
     per_key = (events.withWatermark("event_time", lateness)
                .groupBy(F.window("event_time", "1 hour").alias("w"), "action", "src", "event_id")
-               .agg(F.count(F.lit(1)).alias("deliveries")))
+               .agg(F.min("ingest_time").alias("ingest_time")))
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        (df.select(F.col("w.start").alias("window_start"), "action", "src", "event_id")
+        (df.select(F.col("w.start").alias("window_start"), "action", "src", "event_id", "ingest_time")
          .withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(keys))
 
     q = (per_key.writeStream.outputMode("update").foreachBatch(write_batch)
@@ -209,7 +225,9 @@ def read_hourly_activity(spark: SparkSession, job_dir: str) -> DataFrame:
         keys = spark.read.parquet(_child(job_dir, "keys"))
     except Exception:  # no batch has produced a key yet
         return spark.createDataFrame([], "window_start timestamp, action string, events bigint, users bigint")
-    k = keys.select("window_start", "action", "src", "event_id").distinct()
+    # Each event id counts once, in the window of its earliest valid delivery.
+    first = keys.groupBy("event_id").agg(F.min(F.struct("ingest_time", "window_start", "action", "src")).alias("k"))
+    k = first.select("event_id", "k.window_start", "k.action", "k.src")
     per_src = k.groupBy("window_start", "action", "src").agg(F.count(F.lit(1)).alias("n"))
     return per_src.groupBy("window_start", "action").agg(F.sum("n").cast("bigint").alias("events"),
                                                          F.count(F.lit(1)).alias("users"))
@@ -233,8 +251,7 @@ def run_follower_alerts(spark: SparkSession, feed_path: str, watched: DataFrame,
     alert.
     """
     base = out_dir or new_state_dir(spark, "follower-alerts")
-    events = _validity(read_feed(spark, feed_path, file_glob, max_files_per_trigger)).where(F.col("reason").isNull())
-    first = events.withWatermark("ingest_time", redelivery_window).dropDuplicatesWithinWatermark(["event_id"])
+    first = _first_valid(read_feed(spark, feed_path, file_glob, max_files_per_trigger), redelivery_window)
     alerts = (first.where(F.col("action") == "follow")
               .join(F.broadcast(watched.select("dst").distinct()), "dst", "left_semi")
               .select("event_id", "src", "dst", "event_time", "ingest_time"))
