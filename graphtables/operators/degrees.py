@@ -45,12 +45,12 @@ def in_out_degrees(graph: Graph) -> DataFrame:
 
 def with_degrees(graph: Graph) -> Graph:
     """Attach ``in_degree`` and ``out_degree`` to every vertex, 0 where there are none."""
-    d = in_out_degrees(graph)
-    v = graph.vertices.join(d, "id", "left").withColumns({
-        "in_degree": F.coalesce("in_degree", F.lit(0).cast("bigint")),
-        "out_degree": F.coalesce("out_degree", F.lit(0).cast("bigint")),
-    })
-    return graph.with_vertices(v)
+    from .joins import outer_join_vertices
+
+    zero = F.lit(0).cast("bigint")
+    return outer_join_vertices(graph, in_out_degrees(graph), unique=True,
+                               in_degree=F.coalesce(F.col("in_degree"), zero),
+                               out_degree=F.coalesce(F.col("out_degree"), zero))
 
 
 def max_degree(graph: Graph) -> DataFrame:
@@ -70,19 +70,26 @@ def max_degree(graph: Graph) -> DataFrame:
 
 
 def aggregate_messages(graph: Graph, message: Column, merge, to: str = "dst",
-                       vertex_columns: list[str] | None = None, name: str = "msg") -> DataFrame:
+                       vertex_columns: list[str] | None = None, name: str = "msg",
+                       keep_nulls: bool = False) -> DataFrame:
     """Send ``message`` along every edge to its ``to`` end and merge per recipient.
 
-    ``message`` may use ``src_*``, ``dst_*`` and edge columns; a null message sends nothing.
-    ``merge`` is an aggregate function taking a column (``F.sum``, ``F.max``, ...).  Only the
-    vertex attributes named in ``vertex_columns`` are joined to the edges.  Vertices that
-    receive nothing have no row.
+    ``message`` may use ``src_*``, ``dst_*`` and edge columns.  ``merge`` is an aggregate
+    function taking the message column (``F.sum``, ``F.max``, ...), or a dict of result name
+    to such functions for several merges at once.  A null message sends nothing unless
+    ``keep_nulls`` is set (then merges such as a row count see every edge).  Only the vertex
+    attributes named in ``vertex_columns`` are joined to the edges.  Vertices that receive
+    nothing have no row.  Merges run as partial aggregates, so a vertex receiving a large
+    share of all messages is pre-reduced on every map task.
     """
     from .structure import triplets
 
     t = triplets(graph, vertex_columns or [])
-    msgs = t.select(F.col(to).alias("id"), message.alias(name)).where(F.col(name).isNotNull())
-    return msgs.groupBy("id").agg(merge(F.col(name)).alias(name))
+    msgs = t.select(F.col(to).alias("id"), message.alias(name))
+    if not keep_nulls:
+        msgs = msgs.where(F.col(name).isNotNull())
+    merges = merge if isinstance(merge, dict) else {name: merge}
+    return msgs.groupBy("id").agg(*[fn(F.col(name)).alias(out) for out, fn in merges.items()])
 
 
 def oldest_follower(graph: Graph, age_col: str = "age", name_col: str = "name") -> DataFrame:

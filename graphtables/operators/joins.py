@@ -15,23 +15,30 @@ from ..graph import Graph, collapse_vertices
 MATCHED = "_matched"
 
 
-def _collapsed(table: DataFrame, key: str) -> DataFrame:
-    t = collapse_vertices(table, key)
+def _collapsed(table: DataFrame, key: str, unique: bool = False) -> DataFrame:
+    if unique:
+        t = table.withColumnRenamed(key, "id") if key != "id" else table
+    else:
+        t = collapse_vertices(table, key)
     return t.withColumn(MATCHED, F.lit(True))
 
 
-def outer_join_vertices(graph: Graph, table: DataFrame, key: str = "id", **columns: Column) -> Graph:
+def outer_join_vertices(graph: Graph, table: DataFrame, key: str = "id", unique: bool = False,
+                        **columns: Column) -> Graph:
     """Join ``table`` onto every vertex and compute new attributes.
 
     Each expression in ``columns`` sees the vertex attributes, the table's columns (null when
     unmatched) and the boolean column ``_matched``, so a matched null is told apart from a
-    missing row.  Ids of ``table`` that are not vertices are ignored.
+    missing row.  Ids of ``table`` that are not vertices are ignored.  ``unique`` declares
+    that ``table`` already has one row per id (an aggregate's output), which skips the
+    collapsing step.
     """
-    right = _collapsed(table, key)
+    right = _collapsed(table, key, unique)
     joined = graph.vertices.join(right, "id", "left").withColumn(MATCHED, F.coalesce(F.col(MATCHED), F.lit(False)))
-    out = joined.withColumns(columns) if columns else joined
     keep = [c for c in graph.vertices.columns] + [c for c in columns if c not in graph.vertices.columns]
-    return graph.with_vertices(out.select(*keep))
+    # Evaluate every expression on the joined row, then keep the vertex columns and results.
+    out = joined.select(*[columns[c].alias(c) if c in columns else F.col(c) for c in keep])
+    return graph.with_vertices(out)
 
 
 def join_vertices(graph: Graph, table: DataFrame, key: str = "id", **columns: Column) -> Graph:

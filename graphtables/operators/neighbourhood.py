@@ -53,7 +53,8 @@ def friend_of_friend_suggestions(graph: Graph, k: int = 5) -> DataFrame:
 
     ``score`` counts the distinct intermediaries.  Ties go to the smallest candidate.
     Self-loops never act as a step.  The per-user top-k keeps at most ``k`` rows per user in
-    each map task before the shuffle (Spark's window group limit).
+    each map task before the shuffle (Spark plans ``row_number() <= k`` as a window group
+    limit on both sides of the exchange).
     """
     links = distinct_links(graph, self_loops=False)
     first = links.select(F.col("src").alias("user_id"), F.col("dst").alias("v"))

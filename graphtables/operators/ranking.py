@@ -3,9 +3,10 @@
 * :func:`with_position` numbers every row of a total order without a global window (which
   would move all rows into one task): rows are range-partitioned and sorted, each partition
   numbers its own rows, and a per-partition offset (one small row per partition) is added.
-* :func:`top_k_per_group` keeps the first ``k`` rows of each group in two steps: first per
-  ``(group, salt)`` bucket, then per group over at most ``k * salt_buckets`` survivors, so a
-  group holding a third of all rows is still spread over many tasks.
+* :func:`top_k_per_group` keeps the first ``k`` rows of each group with ``row_number`` and a
+  filter; Spark plans that as a window group limit that runs on the map side before the
+  shuffle (at most ``k`` rows per group leave each task), so a group holding a third of all
+  rows never reaches one task whole.
 """
 
 from __future__ import annotations
@@ -31,17 +32,11 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     return out.drop("_pid", "_mid", "_off")
 
 
-def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int, name: str = "position",
-                    salt_buckets: int = 64, salt_col: str | None = None) -> DataFrame:
+def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int, name: str = "position") -> DataFrame:
     """The first ``k`` rows of each ``group`` by ``order`` with their 1-based position.
 
-    Rows with a null group are left out.  ``salt_col`` (default: a hash of all columns)
-    spreads each group over ``salt_buckets`` buckets for the first step.
+    Rows with a null group are left out.  ``order`` must be a total order within a group.
     """
+    w = Window.partitionBy(group).orderBy(*order)
     rows = df.where(F.col(group).isNotNull())
-    salt_src = F.col(salt_col) if salt_col else F.xxhash64(*[F.col(c) for c in df.columns])
-    salted = rows.withColumn("_salt", F.pmod(salt_src, F.lit(salt_buckets)))
-    w1 = Window.partitionBy(group, "_salt").orderBy(*order)
-    first = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r", "_salt")
-    w2 = Window.partitionBy(group).orderBy(*order)
-    return first.withColumn(name, F.row_number().over(w2).cast("bigint")).where(F.col(name) <= k)
+    return rows.withColumn(name, F.row_number().over(w).cast("bigint")).where(F.col(name) <= k)

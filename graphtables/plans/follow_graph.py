@@ -221,10 +221,8 @@ FROM follows f LEFT JOIN vertices v ON v.id = f.src GROUP BY f.dst"""
 def mean_follower_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per followed user: incoming edge rows and the mean age sent along them."""
     g = follow_graph(spark, data_dir, ["age"])
-    v = g.vertices.select(F.col("id").alias("src"), F.col("age").alias("src_age"))
-    e = g.edges.select("src", "dst").join(v, "src", "left")
-    return e.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("edges"),
-                                                   F.avg("src_age").alias("mean_age"))
+    return deg.aggregate_messages(g, F.col("src_age"), {"edges": lambda m: F.count(F.lit(1)), "mean_age": F.avg},
+                                  vertex_columns=["age"], keep_nulls=True)
 
 
 INCOMING_WEIGHT_TOTALS_SQL = """SELECT dst AS id, count(*) AS edges, sum(weight) AS total_weight,

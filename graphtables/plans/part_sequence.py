@@ -22,6 +22,33 @@ SOURCE_PART = 2
 TARGET_PART = 5
 
 
+# Edges of the sparse part-sequence graph: consecutive lines of one order, weight at most 5;
+# a line without a part key links no parts.
+SPARSE_EDGES_CTE = """sparse AS (
+    SELECT a.l_partkey AS src, b.l_partkey AS dst, CAST(trunc(b.l_quantity) AS BIGINT) AS weight
+    FROM lineitem a JOIN lineitem b ON a.l_orderkey = b.l_orderkey AND b.l_linenumber = a.l_linenumber + 1
+    WHERE CAST(trunc(b.l_quantity) AS BIGINT) <= 5 AND a.l_partkey IS NOT NULL AND b.l_partkey IS NOT NULL)"""
+
+PART_SEQUENCE_DEGREES_SQL = f"""WITH {SPARSE_EDGES_CTE}
+SELECT id, sum(i) AS in_degree, sum(o) AS out_degree, sum(i) + sum(o) AS total FROM (
+    SELECT src AS id, 0 AS i, 1 AS o FROM sparse UNION ALL SELECT dst, 1, 0 FROM sparse) GROUP BY id"""
+
+PART_SEQUENCE_FOLLOWER_REPORT_SQL = f"""WITH {SPARSE_EDGES_CTE},
+v AS (SELECT p_partkey AS id, p_name AS name, p_size AS size FROM part
+      UNION ALL SELECT DISTINCT x.id, NULL, NULL FROM (SELECT src AS id FROM sparse UNION SELECT dst FROM sparse) x
+      WHERE x.id NOT IN (SELECT p_partkey FROM part)),
+best AS (SELECT * FROM (SELECT e.dst AS id, e.src AS fid, f.name AS fname,
+         row_number() OVER (PARTITION BY e.dst ORDER BY f.size DESC NULLS LAST, e.src) AS rn
+         FROM sparse e LEFT JOIN v f ON f.id = e.src) WHERE rn = 1)
+SELECT v.id, v.name, v.size,
+       (SELECT count(*) FROM sparse e WHERE e.dst = v.id) AS in_degree,
+       (SELECT count(*) FROM sparse e WHERE e.src = v.id) AS out_degree,
+       b.fid AS oldest_follower_id,
+       CASE WHEN b.fid IS NULL THEN coalesce(v.name, '') || ' does not have any followers.'
+            ELSE coalesce(b.fname, '') || ' is the oldest follower of ' || coalesce(v.name, '') || '.' END AS report
+FROM v LEFT JOIN best b ON b.id = v.id"""
+
+
 def load_part_graph(spark: SparkSession, data_dir: str, kind: str) -> Graph:
     part = read_table(spark, data_dir, "part", ["p_partkey", "p_name", "p_size"])
     lineitem = read_table(spark, data_dir, "lineitem", ["l_orderkey", "l_linenumber", "l_partkey", "l_quantity"])

@@ -65,7 +65,7 @@ def top_ranked_users_per_city(spark: SparkSession, data_dir: str, k: int = 3, to
     g = follow_graph(spark, data_dir, ["city"])
     ranks = _rounded(pagerank(g, tol, state_dir=state_dir))
     with_city = ranks.join(g.vertices.select("id", "city"), "id")
-    top = top_k_per_group(with_city, "city", [F.desc("rank"), F.asc("id")], k, salt_col="id")
+    top = top_k_per_group(with_city, "city", [F.desc("rank"), F.asc("id")], k)
     return top.select("city", "position", "id", "rank")
 
 

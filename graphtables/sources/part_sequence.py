@@ -7,7 +7,9 @@ are not unique within an order in every data set, so the edges come from a self-
 ``lead()`` window, whose pick among repeated line numbers would not be deterministic.
 
 Both sides of the self-join are hash-partitioned on the order key, which is spread evenly,
-so the join is a plain sort-merge join with no hot key.
+so the join is a plain sort-merge join with no hot key.  A line without a part key links no
+parts, so pairs with a null part are not edges (as everywhere in the graph, a vertex id is
+never null).
 """
 
 from __future__ import annotations

@@ -38,6 +38,10 @@ FEED_SCHEMA = StructType([
 ])
 
 
+# Largest watched-account set that the alert stream broadcasts to its tasks.
+MAX_BROADCAST_WATCHED = 100_000
+
+
 def _child(base: str, name: str) -> str:
     return base.rstrip("/") + "/" + name
 
@@ -245,15 +249,21 @@ def run_follower_alerts(spark: SparkSession, feed_path: str, watched: DataFrame,
                         redelivery_window: str = "1 day", max_files_per_trigger: int | None = None) -> str:
     """Append one alert per accepted follow of a watched account; returns the job folder.
 
-    ``watched`` is a small table ``(dst)`` of account ids (broadcast to every task).  Event
+    ``watched`` is a table ``(dst)`` of account ids, broadcast to every task when it holds at
+    most ``MAX_BROADCAST_WATCHED`` ids.  Event
     ids are de-duplicated within ``redelivery_window`` of ingest time, keeping the first
     delivery.  The file sink commits each batch exactly once, so a restart never repeats an
     alert.
     """
     base = out_dir or new_state_dir(spark, "follower-alerts")
     first = _first_valid(read_feed(spark, feed_path, file_glob, max_files_per_trigger), redelivery_window)
+    accounts = watched.select("dst").distinct()
+    # Broadcast the watched ids only when their number is known to be small; a larger set is
+    # joined by shuffling on the followed id instead.
+    if accounts.count() <= MAX_BROADCAST_WATCHED:
+        accounts = F.broadcast(accounts)
     alerts = (first.where(F.col("action") == "follow")
-              .join(F.broadcast(watched.select("dst").distinct()), "dst", "left_semi")
+              .join(accounts, "dst", "left_semi")
               .select("event_id", "src", "dst", "event_time", "ingest_time"))
     q = (alerts.writeStream.format("parquet").option("path", _child(base, "alerts"))
          .option("checkpointLocation", _child(base, "checkpoint")).trigger(availableNow=True).start())
