@@ -25,6 +25,15 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Extra settings for a cluster.  Streaming state (per-pair follow decisions) grows with the
+# graph; RocksDB keeps it on local disk instead of the executor heap.  Small local runs are
+# faster with the default in-memory provider.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "graphtables") -> SparkSession:
     """A local session for development, tests and the timing script."""
