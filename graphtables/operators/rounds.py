@@ -46,6 +46,7 @@ class RoundStore:
         self.dir = state_dir or new_state_dir(spark, job)
         self.metrics = metrics or {}
         self._stats: dict[tuple[str, int], dict] = {}
+        self._schemas: dict = {}
         self._check_params(json.dumps(params or {}, sort_keys=True, default=str))
 
     def _check_params(self, params: str) -> None:
@@ -82,6 +83,7 @@ class RoundStore:
             obs = Observation(f"{self.job}-{name}-{round_no}-{uuid.uuid4().hex[:6]}")
             out = out.observe(obs, *[F.count_if(pred).alias(k) for k, pred in metrics.items()])
         out.write.mode("append").partitionBy("round").parquet(self._path(name))
+        self._schemas.setdefault(name, df.schema)
         seen = obs.get if obs else {}
         stats = {k: int(seen.get(k) or 0) for k in metrics}
         self._stats[(name, round_no)] = stats
@@ -97,8 +99,16 @@ class RoundStore:
         return self._stats[key]
 
     def read(self, name: str, round_no: int) -> DataFrame:
-        """One round of table ``name`` (partition pruning reads only that round's files)."""
-        return self.read_all(name).where(F.col("round") == round_no).drop("round")
+        """One round of table ``name``, read from its own partition folder (no listing of the
+        other rounds).  A round that held no rows reads as an empty table."""
+        reader = self.spark.read
+        if name in self._schemas:
+            # The schema is known from the write, so no file footers need reading.
+            reader = reader.schema(self._schemas[name])
+        try:
+            return reader.parquet(_child(self._path(name), f"round={round_no}"))
+        except AnalysisException:
+            return self.read_all(name).where(F.col("round") == round_no).drop("round")
 
     def read_all(self, name: str) -> DataFrame:
         """All committed rounds of table ``name`` with their ``round`` column."""
