@@ -53,7 +53,7 @@ def pagerank(graph: Graph, tol: float, reset: float = RESET, state_dir: str | No
     store = RoundStore(spark, "pagerank", state_dir, {"tol": tol, "reset": reset},
                        {"delta": {"active": F.col("delta") > tol}})
     damping = 1.0 - reset
-    shares = edge_shares(graph.edges).persist(StorageLevel.MEMORY_AND_DISK)
+    shares = edge_shares(graph.edges).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         r = store.last_round("delta")
         if r is None:
