@@ -311,8 +311,9 @@ def in_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_vertex.groupBy("in_degree").agg(F.count(F.lit(1)).alias("users"))
 
 
-FOLLOWER_SEGMENTS_OF_USER_SQL_TEMPLATE = f"""WITH {VERTICES_CTE},
-fol AS (SELECT DISTINCT src AS id FROM follows WHERE dst = {{target}} AND src <> {{target}})
+FOLLOWER_SEGMENTS_OF_USER_SQL = f"""WITH {VERTICES_CTE},
+target AS (SELECT dst AS t FROM follows GROUP BY dst ORDER BY count(*) DESC, dst LIMIT 1),
+fol AS (SELECT DISTINCT src AS id FROM follows, target WHERE dst = t AND src <> t)
 SELECT lower(trim(v.sex)) AS sex,
        CASE WHEN v.age BETWEEN 0 AND 119 THEN CAST(10 * floor(v.age / 10) AS INTEGER) END AS age_band,
        count(*) AS followers

@@ -15,7 +15,52 @@ from ..operators.joins import join_vertices, join_names
 from ..operators.pagerank import pagerank
 from ..sources import text_lists as tl
 from ..sources.tables import LINE_COLUMNS, read_table
-from .follow_graph import follow_graph
+from .follow_graph import VERTICES_CTE, follow_graph
+
+# The statements below give the results of the parsing jobs in plain SQL over tables named
+# edge_lines, name_lines, people and follows; the tests compare the jobs with them.
+
+EDGE_LIST_QUARANTINE_SQL = """WITH t AS (SELECT file_name, line_no, line,
+    regexp_replace(line, '^[ \\t]+|[ \\t]+$', '', 'g') AS l FROM edge_lines),
+p AS (SELECT *, regexp_split_to_array(l, '[ \\t]+') AS f FROM t WHERE l <> '' AND NOT starts_with(l, '#'))
+SELECT file_name, line_no, line, CASE WHEN len(f) < 2 THEN 'fields' ELSE 'number' END AS reason FROM p
+WHERE len(f) < 2 OR TRY_CAST(f[1] AS BIGINT) IS NULL OR TRY_CAST(f[2] AS BIGINT) IS NULL
+   OR NOT regexp_matches(f[1], '^[+-]?[0-9]+$') OR NOT regexp_matches(f[2], '^[+-]?[0-9]+$')"""
+
+PARSE_EDGE_LIST_SQL = """WITH t AS (SELECT file_name, line_no, regexp_replace(line, '^[ \\t]+|[ \\t]+$', '', 'g') AS l
+    FROM edge_lines),
+p AS (SELECT *, regexp_split_to_array(l, '[ \\t]+') AS f FROM t WHERE l <> '' AND NOT starts_with(l, '#'))
+SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS src, CAST(f[2] AS BIGINT) AS dst, 1 AS attr FROM p
+WHERE len(f) >= 2 AND regexp_matches(f[1], '^[+-]?[0-9]+$') AND regexp_matches(f[2], '^[+-]?[0-9]+$')
+  AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL"""
+
+PARSE_NAME_LIST_SQL = """WITH t AS (SELECT file_name, line_no, regexp_replace(line, '^[ \\t]+|[ \\t]+$', '', 'g') AS l
+    FROM name_lines),
+p AS (SELECT *, string_split(l, ',') AS f FROM t WHERE l <> ''),
+q AS (SELECT *, regexp_replace(f[1], '^[ \\t]+|[ \\t]+$', '', 'g') AS idt FROM p)
+SELECT file_name, line_no, CAST(idt AS BIGINT) AS id, f[2] AS name FROM q
+WHERE len(f) >= 2 AND f[2] <> '' AND regexp_matches(idt, '^[+-]?[0-9]+$') AND TRY_CAST(idt AS BIGINT) IS NOT NULL"""
+
+# Name lines that parse: trimmed line, fields split on ',', a BIGINT id and a non-empty name.
+GOOD_NAMES_CTE = """t AS (SELECT file_name, line_no, line, regexp_replace(line, '^[ \\t]+|[ \\t]+$', '', 'g') AS l
+    FROM name_lines),
+p AS (SELECT *, string_split(l, ',') AS f FROM t WHERE l <> ''),
+q AS (SELECT *, regexp_replace(f[1], '^[ \\t]+|[ \\t]+$', '', 'g') AS idt FROM p),
+good AS (SELECT file_name, line_no, CAST(idt AS BIGINT) AS id, f[2] AS name FROM q
+    WHERE len(f) >= 2 AND f[2] <> '' AND regexp_matches(idt, '^[+-]?[0-9]+$') AND TRY_CAST(idt AS BIGINT) IS NOT NULL)"""
+
+NAME_LIST_QUARANTINE_SQL = """WITH t AS (SELECT file_name, line_no, line,
+    regexp_replace(line, '^[ \\t]+|[ \\t]+$', '', 'g') AS l FROM name_lines),
+p AS (SELECT *, string_split(l, ',') AS f FROM t WHERE l <> ''),
+q AS (SELECT *, regexp_replace(f[1], '^[ \\t]+|[ \\t]+$', '', 'g') AS idt FROM p)
+SELECT file_name, line_no, line, CASE WHEN len(f) < 2 THEN 'fields'
+    WHEN NOT regexp_matches(idt, '^[+-]?[0-9]+$') OR TRY_CAST(idt AS BIGINT) IS NULL THEN 'number'
+    ELSE 'name' END AS reason FROM q
+WHERE len(f) < 2 OR NOT regexp_matches(idt, '^[+-]?[0-9]+$') OR TRY_CAST(idt AS BIGINT) IS NULL OR f[2] = ''"""
+
+RENAME_USERS_FROM_NAME_LIST_SQL = f"""WITH {GOOD_NAMES_CTE}, {VERTICES_CTE}
+SELECT v.id, coalesce(n.listed, v.name) AS name, v.age FROM vertices v
+LEFT JOIN (SELECT id, min(name) AS listed FROM good GROUP BY id) n ON n.id = v.id"""
 
 
 def edge_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,28 +10,6 @@ from graphtables.sources import text_lists as tl
 from .compare import assert_same
 from .fixtures import lines_frame
 
-EDGE_QUARANTINE_SQL = """WITH t AS (SELECT file_name, line_no, line,
-    regexp_replace(line, '^[ \\t]+|[ \\t]+$', '', 'g') AS l FROM edge_lines),
-p AS (SELECT *, regexp_split_to_array(l, '[ \\t]+') AS f FROM t WHERE l <> '' AND NOT starts_with(l, '#'))
-SELECT file_name, line_no, line, CASE WHEN len(f) < 2 THEN 'fields' ELSE 'number' END AS reason FROM p
-WHERE len(f) < 2 OR TRY_CAST(f[1] AS BIGINT) IS NULL OR TRY_CAST(f[2] AS BIGINT) IS NULL
-   OR NOT regexp_matches(f[1], '^[+-]?[0-9]+$') OR NOT regexp_matches(f[2], '^[+-]?[0-9]+$')"""
-
-PARSED_EDGES_SQL = """WITH t AS (SELECT file_name, line_no, regexp_replace(line, '^[ \\t]+|[ \\t]+$', '', 'g') AS l
-    FROM edge_lines),
-p AS (SELECT *, regexp_split_to_array(l, '[ \\t]+') AS f FROM t WHERE l <> '' AND NOT starts_with(l, '#'))
-SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS src, CAST(f[2] AS BIGINT) AS dst, 1 AS attr FROM p
-WHERE len(f) >= 2 AND regexp_matches(f[1], '^[+-]?[0-9]+$') AND regexp_matches(f[2], '^[+-]?[0-9]+$')
-  AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL"""
-
-PARSED_NAMES_SQL = """WITH t AS (SELECT file_name, line_no, regexp_replace(line, '^[ \\t]+|[ \\t]+$', '', 'g') AS l
-    FROM name_lines),
-p AS (SELECT *, string_split(l, ',') AS f FROM t WHERE l <> ''),
-q AS (SELECT *, regexp_replace(f[1], '^[ \\t]+|[ \\t]+$', '', 'g') AS idt FROM p)
-SELECT file_name, line_no, CAST(idt AS BIGINT) AS id, f[2] AS name FROM q
-WHERE len(f) >= 2 AND f[2] <> '' AND regexp_matches(idt, '^[+-]?[0-9]+$') AND TRY_CAST(idt AS BIGINT) IS NOT NULL"""
-
-
 def test_edge_line_rules(spark):
     # Made-up export lines covering each rule.
     lines = ["# note", "", "   ", "1\t2", " 1  2 x", "7", "a b", "12a 34", "1,2", "3 4 1",
@@ -67,9 +45,11 @@ def test_read_text_lines_numbers_lines(spark, tmp_path):
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_parsers_match_sql(spark, request, which):
     d = request.getfixturevalue(which)
-    assert_same(text_exports.edge_list_quarantine(spark, d), d, EDGE_QUARANTINE_SQL)
-    assert_same(text_exports.parse_edge_list(spark, d), d, PARSED_EDGES_SQL)
-    assert_same(text_exports.parse_name_list(spark, d), d, PARSED_NAMES_SQL)
+    assert_same(text_exports.edge_list_quarantine(spark, d), d, text_exports.EDGE_LIST_QUARANTINE_SQL)
+    assert_same(text_exports.parse_edge_list(spark, d), d, text_exports.PARSE_EDGE_LIST_SQL)
+    assert_same(text_exports.parse_name_list(spark, d), d, text_exports.PARSE_NAME_LIST_SQL)
+    assert_same(text_exports.name_list_quarantine(spark, d), d, text_exports.NAME_LIST_QUARANTINE_SQL)
+    assert_same(text_exports.rename_users_from_name_list(spark, d), d, text_exports.RENAME_USERS_FROM_NAME_LIST_SQL)
     assert_same(text_exports.name_list_conflicts(spark, d), d, text_exports.NAME_LIST_CONFLICTS_SQL)
 
 
