@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -118,7 +119,7 @@ def read_follow_state(spark: SparkSession, job_dir: str) -> DataFrame:
     """``(src, dst, weight, followed_at)``: pairs whose newest valid event is a follow."""
     try:
         changes = spark.read.parquet(_child(job_dir, "changes"))
-    except Exception:  # no batch has produced a change yet
+    except AnalysisException:  # no batch has produced a change yet
         return spark.createDataFrame([], "src bigint, dst bigint, weight int, followed_at timestamp")
     latest = changes.groupBy("src", "dst").agg(F.max(F.struct("event_time", "event_id", "action", "weight")).alias("d"))
     return latest.where(F.col("d.action") == "follow").select(
@@ -182,7 +183,7 @@ def read_follower_counts(spark: SparkSession, job_dir: str) -> DataFrame:
     """``(id, followers)``; a replayed batch is counted once (rows are distinct per batch)."""
     try:
         changes = spark.read.parquet(_child(job_dir, "changes"))
-    except Exception:  # no batch has produced a change yet
+    except AnalysisException:  # no batch has produced a change yet
         return spark.createDataFrame([], "id bigint, followers bigint")
     once = changes.select("batch_id", "dst", "delta").distinct()
     return once.groupBy(F.col("dst").alias("id")).agg(F.sum("delta").cast("bigint").alias("followers"))
@@ -227,7 +228,7 @@ def read_hourly_activity(spark: SparkSession, job_dir: str) -> DataFrame:
     """``(window_start, action, events, users)`` from the appended keys."""
     try:
         keys = spark.read.parquet(_child(job_dir, "keys"))
-    except Exception:  # no batch has produced a key yet
+    except AnalysisException:  # no batch has produced a key yet
         return spark.createDataFrame([], "window_start timestamp, action string, events bigint, users bigint")
     # Each event id counts once, in the window of its earliest valid delivery.
     first = keys.groupBy("event_id").agg(F.min(F.struct("ingest_time", "window_start", "action", "src")).alias("k"))
