@@ -49,3 +49,29 @@ def longest_invite_chains_top_k(spark: SparkSession, data_dir: str, k: int = 10,
 def invite_descendant_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per inviter: distinct users reachable through invitation chains and the deepest chain."""
     return descendant_counts(load_invites(spark, data_dir), state_dir)
+
+
+INVITE_CHANNEL_SUMMARY_SQL = """WITH d AS (SELECT DISTINCT inviter_id, invitee_id, reward_points, channel, invited_at FROM invites)
+SELECT coalesce(lower(trim(channel)), 'unknown') AS channel, count(*) AS invites,
+       count(DISTINCT inviter_id) AS inviters, count(DISTINCT invitee_id) AS invitees,
+       sum(reward_points) AS reward_points
+FROM d GROUP BY 1"""
+
+
+def invite_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invitation channel (trimmed, lower-cased; a missing channel as 'unknown'): invites,
+    distinct inviters and invitees, and reward points paid.  Exact repeated rows of the export
+    count once.
+
+    The distinct counts run over ``(channel, user)`` pairs de-duplicated first, so a channel
+    that carries most invites is counted by partial aggregates on every task.
+    """
+    rows = read_table(spark, data_dir, "invites", ["inviter_id", "invitee_id", "reward_points", "channel",
+                                                   "invited_at"]).distinct()
+    ch = F.coalesce(F.lower(F.trim("channel")), F.lit("unknown")).alias("channel")
+    totals = rows.groupBy(ch).agg(F.count(F.lit(1)).alias("invites"),
+                                  F.sum("reward_points").cast("bigint").alias("reward_points"))
+    inviters = rows.select(ch, "inviter_id").distinct().groupBy("channel").agg(F.count(F.lit(1)).alias("inviters"))
+    invitees = rows.select(ch, "invitee_id").distinct().groupBy("channel").agg(F.count(F.lit(1)).alias("invitees"))
+    return totals.join(inviters, "channel").join(invitees, "channel").select(
+        "channel", "invites", "inviters", "invitees", "reward_points")

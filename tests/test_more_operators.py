@@ -100,3 +100,11 @@ def test_part_sequence_jobs_match_sql(spark, request, which):
     assert_same(part_sequence.part_sequence_degrees(spark, d), d, part_sequence.PART_SEQUENCE_DEGREES_SQL)
     assert_same(part_sequence.part_sequence_follower_report(spark, d), d,
                 part_sequence.PART_SEQUENCE_FOLLOWER_REPORT_SQL)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_invite_channel_summary_matches_sql(spark, request, which):
+    from graphtables.plans import invites
+
+    d = request.getfixturevalue(which)
+    assert_same(invites.invite_channel_summary(spark, d), d, invites.INVITE_CHANNEL_SUMMARY_SQL)
