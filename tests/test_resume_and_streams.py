@@ -109,3 +109,23 @@ def test_alerts_restart_without_repeats(spark, small_dir, feed_parts):
     _grow(feed, feed_parts, 4)
     ff.run_follower_alerts(spark, feed, watched, None, job, max_files_per_trigger=1)
     assert_same(ff.read_follower_alerts(spark, job), small_dir, STREAM_CELEBRITY_FOLLOWER_ALERTS_SQL)
+
+
+def test_loops_reuse_a_finished_state_folder(spark, small_dir):
+    from graphtables.operators.components import connected_components
+    from graphtables.operators.paths import descendant_counts, hop_distances, longest_paths
+    from graphtables.plans.invites import invite_graph, load_invites
+
+    g = follow_graph(spark, small_dir, [])
+    source = g.edges.agg(F.min("src")).first()[0]
+    inv = invite_graph(spark, small_dir)
+    runs = [
+        lambda s: hop_distances(g, source, state_dir=s),
+        lambda s: connected_components(g, state_dir=s),
+        lambda s: longest_paths(inv, "weight", state_dir=s),
+        lambda s: descendant_counts(load_invites(spark, small_dir), state_dir=s),
+    ]
+    for run in runs:
+        state = _fresh(spark)
+        first = sorted(run(state).collect())
+        assert sorted(run(state).collect()) == first
