@@ -11,8 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -21,30 +20,11 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
+from .characters import find_all
 from .storage import texts
 
 # The word split of byte-level vocabularies, with {L}, {N} and {S} for letters, numbers and white space.
 SPLIT = r"'(?:[stmd]|re|ve|ll)| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
-BEYOND_16_BITS = re.compile("[\U00010000-\U0010ffff]")
-
-
-def _fill(classes: dict[str, str]) -> str:
-    return re.sub(r"\{(\w)\}", lambda m: classes[m[1]], SPLIT)
-
-
-def _word_split() -> Callable[[str], list[str]]:
-    """A function that splits a text into pieces.
-
-    The standard ``re`` module is several times faster than the one that knows Unicode properties,
-    but only with classes of 16-bit characters; the rare texts with others take the slower one.
-    """
-    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
-    listed = {name: "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in regex.findall(kind + "+", characters))
-              for name, kind in CLASSES.items()}
-    fast, full = re.compile(_fill(listed)).findall, regex.compile(_fill(CLASSES)).findall
-    return lambda text: (full if BEYOND_16_BITS.search(text) else fast)(text)
-
 
 NEVER = 1 << 60  # merge rank of a token that no merge takes up
 
@@ -88,7 +68,7 @@ class BytePairCodec:
                 self.matches.add_word(data.decode("latin-1"), (len(data), i, i.to_bytes(4, "little")))
         self.matches.make_automaton()
 
-        self.split = _word_split()
+        self.split = find_all(SPLIT)
         self.max_pieces = max_pieces
         self.known: dict[str, bytes] = {}
         self.right_edges: dict[int, list[tuple[int, int]]] = {}
