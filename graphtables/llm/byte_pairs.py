@@ -197,13 +197,20 @@ def _codec(vocabulary: str) -> BytePairCodec:
 
 
 def encode_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, ids array<int>`` for every document; null and empty texts have no ids."""
+    """``doc_id, n_tokens, ids, intact`` for every document; null and empty texts have no ids.
+
+    ``intact`` tells whether the ids decode to the very same text.
+    """
     def columns(codec, column):
-        ids = [codec.encode(t.as_py()) for t in column]
-        return {"ids": pa.array([i.astype(np.int32) for i in ids], pa.list_(pa.int32()))}
+        texts_ = [t.as_py() for t in column]
+        ids = [codec.encode(text) for text in texts_]
+        return {"n_tokens": pa.array(map(len, ids), pa.int64()),
+                "ids": pa.array([i.view(np.int32) for i in ids], pa.list_(pa.int32())),
+                "intact": pa.array([codec.decode(i) == text for i, text in zip(ids, texts_)], pa.bool_())}
 
     return texts(docs, id_col, text_col).mapInArrow(
-        _with_codec(docs.sparkSession, vocabulary_path, columns), "doc_id bigint, ids array<int>")
+        _with_codec(docs.sparkSession, vocabulary_path, columns),
+        "doc_id bigint, n_tokens bigint, ids array<int>, intact boolean")
 
 
 def decode_documents(encoded: DataFrame, vocabulary_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:

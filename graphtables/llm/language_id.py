@@ -186,6 +186,22 @@ def learn(labelled: DataFrame, pieces: list[str], fit_docs: int = 2000, rounds:
     return chances
 
 
+def _judge(model: Unigrams | None, names: list[str], column: pa.Array) -> tuple[list[str], list[float]]:
+    """The likeliest language of every text and its posterior probability."""
+    predicted, scores = [], []
+    for at in range(0, len(column), SLICE):
+        batch = [text or "" for text in column.slice(at, SLICE).to_pylist()]
+        for logs in model.texts(batch) if model else [None] * len(batch):
+            if logs is None:
+                predicted.append(UNDECIDED)
+                scores.append(0.0)
+            else:
+                best = int(logs.argmax())
+                predicted.append(names[best])
+                scores.append(float(1 / np.exp(logs - logs[best]).sum()))
+    return predicted, scores
+
+
 def identify(docs: DataFrame, chances: pd.DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, lang_pred, score`` for every document, from its whole text alone.
 
@@ -197,16 +213,8 @@ def identify(docs: DataFrame, chances: pd.DataFrame, id_col: str = "doc_id", tex
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(key, shared) if names else None
-        for batch in (whole.slice(at, SLICE) for whole in batches for at in range(0, len(whole), SLICE)):
-            predicted, scores = [], []
-            for logs in model.texts(batch.column("text").to_pylist()) if names else [None] * len(batch):
-                if logs is None:
-                    predicted.append(UNDECIDED)
-                    scores.append(0.0)
-                else:
-                    best = int(logs.argmax())
-                    predicted.append(names[best])
-                    scores.append(float(1 / np.exp(logs - logs[best]).sum()))
+        for batch in batches:
+            predicted, scores = _judge(model, names, batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(predicted, pa.string()), pa.array(scores, pa.float64())],
                 ["doc_id", "lang_pred", "score"])
@@ -214,6 +222,23 @@ def identify(docs: DataFrame, chances: pd.DataFrame, id_col: str = "doc_id", tex
     return texts(docs, id_col, text_col).mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
 
 
+def with_known_language(docs: DataFrame, chances: pd.DataFrame, text_col: str = "text", least_score: float = 0.5) -> DataFrame:
+    """The documents, all columns kept, that are likelier in one language than in all others together.
+
+    Null texts and texts without letters go.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(chances)
+    key, names = uuid.uuid4().hex, list(chances.columns)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _model(key, shared) if names else None
+        for batch in batches:
+            scores = _judge(model, names, batch.column(text_col))[1]
+            yield batch.filter(pa.array([score >= least_score for score in scores], pa.bool_()))
+
+    return docs.mapInArrow(select, docs.schema)
+
+
 _MODELS: dict[str, Unigrams] = {}
 
 

@@ -132,6 +132,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "doc_id", F.col("best.doc_id").alias("class_id"), "class_size", (F.col("row_id") == F.col("best.row_id")).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents, all columns kept, with one document of each class of near copies.
+
+    Rows that share the kept document's id stay with it, and so do rows without an id.
+    """
+    dropped = near_duplicates(docs, id_col, text_col).where("not kept and doc_id != class_id").select(
+        F.col("doc_id").alias("_dropped")).distinct()
+    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+
+
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies that every document belongs to, and the one that stays."""
     return near_duplicates(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
