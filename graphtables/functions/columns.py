@@ -28,7 +28,7 @@ def is_bigint_text(text: Column) -> Column:
     negative = text.startswith("-")
     limit = F.when(negative, F.lit(_BIGINT_MIN_ABS)).otherwise(F.lit(_BIGINT_MAX))
     fits = (F.length(digits) < 19) | ((F.length(digits) == 19) & (digits <= limit))
-    return F.coalesce(text.rlike(r"^[+-]?[0-9]+$") & fits, F.lit(False))
+    return F.coalesce(text.rlike(r"^[+-]?[0-9]+\z") & fits, F.lit(False))
 
 
 def to_bigint(text: Column) -> Column:

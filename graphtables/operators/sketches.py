@@ -83,5 +83,13 @@ def heavy_hitters(graph: Graph, min_share: float = 0.01, support: float | None =
 
 
 def edge_sample(graph: Graph, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each edge row kept independently with probability ``fraction`` (Bernoulli sampling)."""
-    return graph.edges.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each edge row kept with probability ``fraction``, the same rows for the same seed and table.
+
+    The draw is a hash of the seed, the row and its number among equal rows, so it does not depend
+    on how the table is split into files, tasks or sessions.
+    """
+    columns = graph.edges.columns
+    numbered = graph.edges.groupBy(*columns).agg(F.count("*").alias("copies")).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *columns, "copy"), F.lit(1 << 30))
+    return numbered.where(draw < int(fraction * (1 << 30))).select(*columns)

@@ -40,33 +40,33 @@ def ranked_users_with_degrees(spark: SparkSession, data_dir: str, tol: float = 0
                               state_dir: str | None = None) -> DataFrame:
     """Every vertex by descending rank with its position, in- and out-degree."""
     g = follow_graph(spark, data_dir, [])
-    ranks = _rounded(pagerank(g, tol, state_dir=state_dir))
+    ranks = pagerank(g, tol, state_dir=state_dir)
     d = deg.in_out_degrees(g)
     table = ranks.join(d, "id", "left").select(
         "id", "rank", F.coalesce("in_degree", F.lit(0).cast("bigint")).alias("in_degree"),
         F.coalesce("out_degree", F.lit(0).cast("bigint")).alias("out_degree"))
     positioned = with_position(table, [F.desc("rank"), F.asc("id")])
-    return positioned.select("position", "id", "rank", "in_degree", "out_degree")
+    return _rounded(positioned).select("position", "id", "rank", "in_degree", "out_degree")
 
 
 def top_k_ranked_users(spark: SparkSession, data_dir: str, k: int = 20, tol: float = 0.0001,
                        state_dir: str | None = None) -> DataFrame:
     """The ``k`` highest-ranked users with their names (a per-task top-k, then one merge)."""
     g = follow_graph(spark, data_dir, ["name"])
-    ranks = _rounded(pagerank(g, tol, state_dir=state_dir))
+    ranks = pagerank(g, tol, state_dir=state_dir)
     top = ranks.orderBy(F.desc("rank"), F.asc("id")).limit(k)
     named = top.join(g.vertices.select("id", "name"), "id", "left")
-    return with_position(named, [F.desc("rank"), F.asc("id")]).select("position", "id", "name", "rank")
+    return _rounded(with_position(named, [F.desc("rank"), F.asc("id")])).select("position", "id", "name", "rank")
 
 
 def top_ranked_users_per_city(spark: SparkSession, data_dir: str, k: int = 3, tol: float = 0.001,
                               state_dir: str | None = None) -> DataFrame:
     """The ``k`` highest-ranked users of each home city (null city left out)."""
     g = follow_graph(spark, data_dir, ["city"])
-    ranks = _rounded(pagerank(g, tol, state_dir=state_dir))
+    ranks = pagerank(g, tol, state_dir=state_dir)
     with_city = ranks.join(g.vertices.select("id", "city"), "id")
     top = top_k_per_group(with_city, "city", [F.desc("rank"), F.asc("id")], k)
-    return top.select("city", "position", "id", "rank")
+    return _rounded(top).select("city", "position", "id", "rank")
 
 
 def pagerank_adult_subgraph(spark: SparkSession, data_dir: str, min_age: int = 30, tol: float = 0.001,

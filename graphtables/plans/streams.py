@@ -1,6 +1,6 @@
 """Streaming jobs over the follow feed, each run until the feed is drained.
 
-Each job gets a fresh folder below the checkpoint folder unless ``out_dir`` names the folder
+Each job gets a fresh folder below the checkpoint folder unless ``job_dir`` names the folder
 of an earlier run to continue.
 """
 
@@ -8,41 +8,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..streaming import follow_feed as ff
+from ..sources.tables import table_path
+from ..streaming import follow_feed as feed
 from .neighbourhood import heavy_hitter_followed_users
 
-# The feed table is one Parquet file inside the data folder; the stream reads just that file.
-FEED_FILE = "follow_events.parquet"
 
+def _take_in(spark: SparkSession, data_dir: str, job_dir: str | None) -> str:
+    return feed.take_in(spark, table_path(data_dir, "follow_events"), job_dir)
 
-def stream_follow_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def stream_follow_state(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Current follow edges maintained from the streamed feed."""
-    return ff.stream_follow_state(spark, data_dir, FEED_FILE, out_dir)
+    return feed.follow_state(spark, _take_in(spark, data_dir, job_dir))
 
 
-def stream_follower_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Running follower counts per user from the streamed feed."""
-    return ff.stream_follower_counts(spark, data_dir, FEED_FILE, out_dir)
+def stream_follower_counts(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Follower counts per user from the streamed feed."""
+    return feed.follower_counts(spark, _take_in(spark, data_dir, job_dir))
 
 
-def stream_hourly_follow_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_hourly_follow_activity(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Follow and unfollow events per hour of event time, late arrivals included."""
-    return ff.stream_hourly_follow_activity(spark, data_dir, FEED_FILE, out_dir)
+    return feed.hourly_activity(spark, _take_in(spark, data_dir, job_dir))
 
 
 def stream_celebrity_follower_alerts(spark: SparkSession, data_dir: str, watched: DataFrame | None = None,
-                                     out_dir: str | None = None) -> DataFrame:
-    """Alerts for new followers of the watched accounts (default: every account receiving at
-    least one percent of all follow rows, at most a hundred ids)."""
+                                     job_dir: str | None = None) -> DataFrame:
+    """New followers of the watched accounts (default: every account receiving at least one
+    percent of all follow rows, at most a hundred ids)."""
     if watched is None:
         watched = heavy_hitter_followed_users(spark, data_dir).withColumnRenamed("id", "dst")
-    job = ff.run_follower_alerts(spark, data_dir, watched, FEED_FILE, out_dir)
-    return ff.read_follower_alerts(spark, job)
+    return feed.follower_alerts(spark, _take_in(spark, data_dir, job_dir), watched)
 
 
 VALID_EVENTS_CTE = """valid AS (
     SELECT event_id, src, dst, lower(trim(action)) AS action, weight, event_time, ingest_time FROM (
-        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_time) AS rn FROM follow_events
+        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_time, event_time, src, dst,
+                                     lower(trim(action)), weight NULLS FIRST) AS rn FROM follow_events
         WHERE lower(trim(action)) IN ('follow', 'unfollow') AND event_time IS NOT NULL) WHERE rn = 1),
 decided AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY src, dst ORDER BY event_time DESC, event_id DESC) AS rn

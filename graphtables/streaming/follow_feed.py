@@ -1,277 +1,85 @@
-"""Structured Streaming jobs over the follow/unfollow feed.
+"""Structured Streaming intake of the follow/unfollow feed, and the reports that read from it.
 
-Every job reads the feed with ``spark.readStream``, keeps its progress and operator state in
-a checkpoint folder, and writes to an output folder; rerunning a job with the same folders
-after a stop continues where it left off without losing or double-applying events.  The
-``run_*`` functions drive a job until the feed is drained (``availableNow``), which is how a
-scheduled job runs; a long-running service would start the same query with a processing-time
-trigger instead.  ``read_*`` functions turn an output folder into the current result.
+The stream appends every valid delivery to the ``accepted`` table of a job folder and every
+invalid one to ``quarantine``.  Both file sinks commit a batch exactly once, so a job that is run
+again with the same folder goes on where it stopped, without losing or repeating a delivery.
 
-An event is the first valid delivery of its id to arrive (the batch jobs take the earliest
-by ingest time; the two agree when the feed arrives in ingest order, as the service's feed
-does).  Ids are remembered for a redelivery window of ingest time, then forgotten.
-
-Sinks that hold changing results (follow state, follower counts, hourly activity) are change
-logs: every micro-batch appends its changed rows tagged with the batch id, and the reader
-keeps the newest version per key.  A batch replayed after a failure writes the same rows
-again, which the reader collapses, so the sinks are idempotent without deleting anything.
+Which delivery of an event counts (the earliest by ingest time) and which event decides a pair (the
+newest by event time) is settled when a report reads the accepted deliveries, with the same
+functions as the batch jobs.  Nothing depends on the order in which files or rows arrive or on how
+late they are, and the stream has no state that could grow or expire.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from ..functions.columns import normalise_action
 from ..session import new_state_dir
-from ..sources.follow_events import VALID_ACTIONS
-
-FEED_SCHEMA = StructType([
-    StructField("event_id", LongType()), StructField("src", LongType()), StructField("dst", LongType()),
-    StructField("action", StringType()), StructField("weight", IntegerType()),
-    StructField("event_time", TimestampType()), StructField("ingest_time", TimestampType()),
-])
-
+from ..sources.follow_events import deciding_events, first_deliveries, follow_edges, invalid_events, valid_rows
 
-# Largest watched-account set that the alert stream broadcasts to its tasks.
-MAX_BROADCAST_WATCHED = 100_000
+FEED_SCHEMA = ("event_id bigint, src bigint, dst bigint, action string, weight int, "
+               "event_time timestamp, ingest_time timestamp")
 
 
-def _child(base: str, name: str) -> str:
-    return base.rstrip("/") + "/" + name
-
-
-def read_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
-              max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a stream of the Parquet files in ``folder`` (those matching ``file_glob``)."""
+def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed table at ``path``, one Parquet file or a folder of them, as a stream."""
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
+    # As a pattern, the path may name a single file as well as a folder.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
-def _validity(events: DataFrame) -> DataFrame:
-    a = normalise_action("action")
-    reason = (F.when(F.col("action").isNull(), F.lit("action missing"))
-              .when(~a.isin(*VALID_ACTIONS), F.lit("unknown action"))
-              .when(F.col("event_time").isNull(), F.lit("event time missing")))
-    return events.withColumn("reason", reason).withColumn("action", F.when(reason.isNull(), a).otherwise(F.col("action")))
 
+def take_in(spark: SparkSession, feed_path: str, job_dir: str | None = None,
+            max_files_per_trigger: int | None = None) -> str:
+    """Take in what the feed holds by now and return the job folder.
 
-def _first_valid(events: DataFrame, redelivery_window: str) -> DataFrame:
-    """Valid deliveries, each event id once: the first delivery to arrive.
-
-    The feed arrives in ingest order, so the first arrival is the earliest delivery.  The
-    state of seen ids is kept for ``redelivery_window`` of ingest time and then dropped.
+    A scheduled job runs this again and again with the same ``job_dir``.
     """
-    valid = _validity(events).where(F.col("reason").isNull()).drop("reason")
-    return valid.withWatermark("ingest_time", redelivery_window).dropDuplicatesWithinWatermark(["event_id"])
-
-
-def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-# --- current follow state ---------------------------------------------------------------
-
-def run_follow_state(spark: SparkSession, feed_path: str, file_glob: str | None = None, out_dir: str | None = None,
-                     max_files_per_trigger: int | None = None, redelivery_window: str = "1 day") -> str:
-    """Maintain the current follow edges; returns the job folder.
-
-    Valid events feed a stateful aggregation per ``(src, dst)`` pair keeping the greatest
-    ``(event_time, event_id)`` with its action and weight, so late events still decide
-    when they are newest; redelivered ids are dropped before.  Changed pairs are appended per
-    batch; invalid events go to a quarantine folder in the same batch.
-    """
-    base = out_dir or new_state_dir(spark, "follow-state")
-    changes, quarantine = _child(base, "changes"), _child(base, "quarantine")
-    feed = read_feed(spark, feed_path, file_glob, max_files_per_trigger)
-    events = _validity(feed)
-    decided = (_first_valid(feed, redelivery_window)
-               .groupBy("src", "dst")
-               .agg(F.max(F.struct("event_time", "event_id", "action", "weight")).alias("d")))
-
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        (df.select("src", "dst", "d.*").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").parquet(changes))
-
-    q1 = (decided.writeStream.outputMode("update").foreachBatch(write_batch)
-          .option("checkpointLocation", _child(base, "checkpoint-state")).trigger(availableNow=True).start())
-    q2 = (events.where(F.col("reason").isNotNull()).writeStream.format("parquet")
-          .option("path", quarantine).option("checkpointLocation", _child(base, "checkpoint-quarantine"))
-          .trigger(availableNow=True).start())
-    _run(q1)
-    _run(q2)
+    base = (job_dir or new_state_dir(spark, "follow-feed")).rstrip("/")
+    feed = read_feed(spark, feed_path, max_files_per_trigger)
+    queries = [
+        rows.writeStream.format("parquet").option("path", f"{base}/{name}")
+        .option("checkpointLocation", f"{base}/checkpoint-{name}").trigger(availableNow=True).start()
+        for name, rows in (("accepted", valid_rows(feed)), ("quarantine", invalid_events(feed)))
+    ]
+    for query in queries:
+        query.awaitTermination()
     return base
 
 
-def read_follow_state(spark: SparkSession, job_dir: str) -> DataFrame:
-    """``(src, dst, weight, followed_at)``: pairs whose newest valid event is a follow."""
+def accepted_events(spark: SparkSession, job_dir: str) -> DataFrame:
+    """Every valid event once, by its earliest delivery."""
     try:
-        changes = spark.read.parquet(_child(job_dir, "changes"))
-    except AnalysisException:  # no batch has produced a change yet
-        return spark.createDataFrame([], "src bigint, dst bigint, weight int, followed_at timestamp")
-    latest = changes.groupBy("src", "dst").agg(F.max(F.struct("event_time", "event_id", "action", "weight")).alias("d"))
-    return latest.where(F.col("d.action") == "follow").select(
-        "src", "dst", F.col("d.weight").alias("weight"), F.col("d.event_time").alias("followed_at"))
-
-
-def stream_follow_state(spark: SparkSession, feed_path: str, file_glob: str | None = None,
-                        out_dir: str | None = None) -> DataFrame:
-    return read_follow_state(spark, run_follow_state(spark, feed_path, file_glob, out_dir))
+        deliveries = spark.read.schema(FEED_SCHEMA).parquet(f"{job_dir}/accepted")
+    except AnalysisException:  # nothing has been taken in yet
+        deliveries = spark.createDataFrame([], FEED_SCHEMA)
+    return first_deliveries(deliveries)
 
 
-# --- running follower counts ------------------------------------------------------------
+def follow_state(spark: SparkSession, job_dir: str) -> DataFrame:
+    """``(src, dst, weight, followed_at)``: pairs whose newest event is a follow."""
+    return follow_edges(deciding_events(accepted_events(spark, job_dir)))
 
-_PAIR_STATE = "event_time TIMESTAMP, event_id BIGINT, following BOOLEAN"
-_DELTA_SCHEMA = "dst BIGINT, delta INT"
 
+def follower_counts(spark: SparkSession, job_dir: str) -> DataFrame:
+    """``(id, followers)`` for every user whom a valid event names as followed or unfollowed."""
+    return deciding_events(accepted_events(spark, job_dir)).groupBy(F.col("dst").alias("id")).agg(
+        F.count_if(F.col("action") == "follow").alias("followers"))
 
-def _pair_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per ``(src, dst)``: apply the newest event, emit the change of the follower count."""
-    src, dst = key
-    before = state.get if state.exists else None
-    best = before
-    for pdf in batches:
-        for t, eid, action in zip(pdf["event_time"], pdf["event_id"], pdf["action"]):
-            cand = (pd.Timestamp(t).to_pydatetime(), int(eid), action == "follow")
-            if best is None or (pd.Timestamp(cand[0]), cand[1]) > (pd.Timestamp(best[0]), int(best[1])):
-                best = cand
-    was = bool(before[2]) if before is not None else False
-    now = bool(best[2]) if best is not None else False
-    if best is not None:
-        state.update((best[0], best[1], best[2]))
-    yield pd.DataFrame({"dst": [dst], "delta": [int(now) - int(was)]})
 
-
-def run_follower_counts(spark: SparkSession, feed_path: str, file_glob: str | None = None, out_dir: str | None = None,
-                        max_files_per_trigger: int | None = None, redelivery_window: str = "1 day") -> str:
-    """Maintain follower counts per followed user; returns the job folder.
-
-    A custom stateful operator (``applyInPandasWithState``) keeps, per pair, the newest
-    valid event and whether it is a follow, and emits +1, -1 or 0 for the followed user when
-    an event arrives.  Each batch sums the changes per user and appends them, so the count
-    of a user is the sum of its appended changes; a user named by any valid event has a row.
-    """
-    base = out_dir or new_state_dir(spark, "follower-counts")
-    changes = _child(base, "changes")
-    events = _first_valid(read_feed(spark, feed_path, file_glob, max_files_per_trigger), redelivery_window)
-    deltas = events.select("src", "dst", "event_time", "event_id", "action").groupBy("src", "dst").applyInPandasWithState(
-        _pair_deltas, _DELTA_SCHEMA, _PAIR_STATE, "update", GroupStateTimeout.NoTimeout)
-
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        (df.groupBy("dst").agg(F.sum("delta").cast("bigint").alias("delta"))
-         .withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(changes))
-
-    q = (deltas.writeStream.outputMode("update").foreachBatch(write_batch)
-         .option("checkpointLocation", _child(base, "checkpoint")).trigger(availableNow=True).start())
-    _run(q)
-    return base
-
-
-def read_follower_counts(spark: SparkSession, job_dir: str) -> DataFrame:
-    """``(id, followers)``; a replayed batch is counted once (rows are distinct per batch)."""
-    try:
-        changes = spark.read.parquet(_child(job_dir, "changes"))
-    except AnalysisException:  # no batch has produced a change yet
-        return spark.createDataFrame([], "id bigint, followers bigint")
-    once = changes.select("batch_id", "dst", "delta").distinct()
-    return once.groupBy(F.col("dst").alias("id")).agg(F.sum("delta").cast("bigint").alias("followers"))
-
-
-def stream_follower_counts(spark: SparkSession, feed_path: str, file_glob: str | None = None,
-                           out_dir: str | None = None) -> DataFrame:
-    return read_follower_counts(spark, run_follower_counts(spark, feed_path, file_glob, out_dir))
-
-
-# --- hourly activity --------------------------------------------------------------------
-
-def run_hourly_activity(spark: SparkSession, feed_path: str, file_glob: str | None = None, out_dir: str | None = None,
-                        lateness: str = "6 days",
-                        max_files_per_trigger: int | None = None) -> str:
-    """Count valid events and their distinct actors per hour of event time; returns the job folder.
-
-    The stream keys a stateful aggregation by ``(hour window, action, src, event_id)`` and
-    keeps the earliest ingest time, so the report can count each event id once (in the window
-    of its earliest valid delivery); the event-time watermark (``lateness`` behind the newest
-    event) accepts late events and lets the state of a window go once event time has passed
-    its end by ``lateness``.  Each batch appends its new keys; the report counts them.
-    """
-    base = out_dir or new_state_dir(spark, "hourly-activity")
-    keys = _child(base, "keys")
-    events = _validity(read_feed(spark, feed_path, file_glob, max_files_per_trigger)).where(F.col("reason").isNull())
-    per_key = (events.withWatermark("event_time", lateness)
-               .groupBy(F.window("event_time", "1 hour").alias("w"), "action", "src", "event_id")
-               .agg(F.min("ingest_time").alias("ingest_time")))
-
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        (df.select(F.col("w.start").alias("window_start"), "action", "src", "event_id", "ingest_time")
-         .withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(keys))
-
-    q = (per_key.writeStream.outputMode("update").foreachBatch(write_batch)
-         .option("checkpointLocation", _child(base, "checkpoint")).trigger(availableNow=True).start())
-    _run(q)
-    return base
-
-
-def read_hourly_activity(spark: SparkSession, job_dir: str) -> DataFrame:
-    """``(window_start, action, events, users)`` from the appended keys."""
-    try:
-        keys = spark.read.parquet(_child(job_dir, "keys"))
-    except AnalysisException:  # no batch has produced a key yet
-        return spark.createDataFrame([], "window_start timestamp, action string, events bigint, users bigint")
-    # Each event id counts once, in the window of its earliest valid delivery.
-    first = keys.groupBy("event_id").agg(F.min(F.struct("ingest_time", "window_start", "action", "src")).alias("k"))
-    k = first.select("event_id", "k.window_start", "k.action", "k.src")
-    per_src = k.groupBy("window_start", "action", "src").agg(F.count(F.lit(1)).alias("n"))
-    return per_src.groupBy("window_start", "action").agg(F.sum("n").cast("bigint").alias("events"),
-                                                         F.count(F.lit(1)).alias("users"))
-
-
-def stream_hourly_follow_activity(spark: SparkSession, feed_path: str, file_glob: str | None = None,
-                                  out_dir: str | None = None) -> DataFrame:
-    return read_hourly_activity(spark, run_hourly_activity(spark, feed_path, file_glob, out_dir))
-
-
-# --- alerts -----------------------------------------------------------------------------
-
-def run_follower_alerts(spark: SparkSession, feed_path: str, watched: DataFrame, file_glob: str | None = None,
-                        out_dir: str | None = None,
-                        redelivery_window: str = "1 day", max_files_per_trigger: int | None = None) -> str:
-    """Append one alert per accepted follow of a watched account; returns the job folder.
-
-    ``watched`` is a table ``(dst)`` of account ids, broadcast to every task when it holds at
-    most ``MAX_BROADCAST_WATCHED`` ids.  Event
-    ids are de-duplicated within ``redelivery_window`` of ingest time, keeping the first
-    delivery.  The file sink commits each batch exactly once, so a restart never repeats an
-    alert.
-    """
-    base = out_dir or new_state_dir(spark, "follower-alerts")
-    first = _first_valid(read_feed(spark, feed_path, file_glob, max_files_per_trigger), redelivery_window)
-    accounts = watched.select("dst").distinct()
-    # Broadcast the watched ids only when their number is known to be small; a larger set is
-    # joined by shuffling on the followed id instead.
-    if accounts.count() <= MAX_BROADCAST_WATCHED:
-        accounts = F.broadcast(accounts)
-    alerts = (first.where(F.col("action") == "follow")
-              .join(accounts, "dst", "left_semi")
-              .select("event_id", "src", "dst", "event_time", "ingest_time"))
-    q = (alerts.writeStream.format("parquet").option("path", _child(base, "alerts"))
-         .option("checkpointLocation", _child(base, "checkpoint")).trigger(availableNow=True).start())
-    _run(q)
-    return base
+def hourly_activity(spark: SparkSession, job_dir: str) -> DataFrame:
+    """``(window_start, action, events, users)`` per hour of event time."""
+    per_user = accepted_events(spark, job_dir).groupBy(
+        F.date_trunc("hour", "event_time").alias("window_start"), "action", "src").agg(F.count("*").alias("n"))
+    return per_user.groupBy("window_start", "action").agg(F.sum("n").alias("events"), F.count("*").alias("users"))
 
 
-def read_follower_alerts(spark: SparkSession, job_dir: str) -> DataFrame:
-    return spark.read.schema("event_id bigint, src bigint, dst bigint, event_time timestamp, ingest_time timestamp").parquet(
-        _child(job_dir, "alerts"))
+def follower_alerts(spark: SparkSession, job_dir: str, watched: DataFrame) -> DataFrame:
+    """One row per follow of an account in ``watched (dst)``."""
+    follows = accepted_events(spark, job_dir).where(F.col("action") == "follow")
+    return follows.join(watched.select("dst").distinct(), "dst", "left_semi").select(
+        "event_id", "src", "dst", "event_time", "ingest_time")

@@ -84,31 +84,33 @@ def _grow(folder, parts, upto):
                 os.link(os.path.join(p, name), target)
 
 
-@pytest.mark.parametrize("runner,reader,sql", [
-    (ff.run_follow_state, ff.read_follow_state, STREAM_FOLLOW_STATE_SQL),
-    (ff.run_follower_counts, ff.read_follower_counts, STREAM_FOLLOWER_COUNTS_SQL),
-    (ff.run_hourly_activity, ff.read_hourly_activity, STREAM_HOURLY_FOLLOW_ACTIVITY_SQL),
-])
-def test_streams_restart_without_loss_or_double_count(spark, small_dir, feed_parts, runner, reader, sql):
-    feed = _stage(feed_parts, 2)
-    job = _fresh(spark)
-    runner(spark, feed, None, job, max_files_per_trigger=1)
-    _grow(feed, feed_parts, 4)
-    runner(spark, feed, None, job, max_files_per_trigger=1)
-    runner(spark, feed, None, job, max_files_per_trigger=1)
-    assert_same(reader(spark, job), small_dir, sql)
+REPORTS = [
+    (ff.follow_state, STREAM_FOLLOW_STATE_SQL),
+    (ff.follower_counts, STREAM_FOLLOWER_COUNTS_SQL),
+    (ff.hourly_activity, STREAM_HOURLY_FOLLOW_ACTIVITY_SQL),
+]
 
 
-def test_alerts_restart_without_repeats(spark, small_dir, feed_parts):
+def test_feed_restarts_without_loss_or_double_count(spark, small_dir, feed_parts):
     from graphtables.plans.neighbourhood import heavy_hitter_followed_users
 
-    watched = heavy_hitter_followed_users(spark, small_dir).withColumnRenamed("id", "dst")
-    feed = _stage(feed_parts, 1)
+    parts = feed_parts[::-1]  # the newest deliveries arrive first
+    feed = _stage(parts, 2)
     job = _fresh(spark)
-    ff.run_follower_alerts(spark, feed, watched, None, job, max_files_per_trigger=1)
-    _grow(feed, feed_parts, 4)
-    ff.run_follower_alerts(spark, feed, watched, None, job, max_files_per_trigger=1)
-    assert_same(ff.read_follower_alerts(spark, job), small_dir, STREAM_CELEBRITY_FOLLOWER_ALERTS_SQL)
+    ff.take_in(spark, feed, job, max_files_per_trigger=1)
+    _grow(feed, parts, 4)
+    ff.take_in(spark, feed, job, max_files_per_trigger=1)
+    ff.take_in(spark, feed, job, max_files_per_trigger=1)
+    for report, sql in REPORTS:
+        assert_same(report(spark, job), small_dir, sql)
+    watched = heavy_hitter_followed_users(spark, small_dir).withColumnRenamed("id", "dst")
+    assert_same(ff.follower_alerts(spark, job, watched), small_dir, STREAM_CELEBRITY_FOLLOWER_ALERTS_SQL)
+
+
+def test_feed_out_of_order_with_colliding_ids(spark, odd_dir):
+    job = ff.take_in(spark, os.path.join(odd_dir, "follow_events.parquet"))
+    for report, sql in REPORTS:
+        assert_same(report(spark, job), odd_dir, sql)
 
 
 def test_loops_reuse_a_finished_state_folder(spark, small_dir):

@@ -100,3 +100,10 @@ def test_merge_writes_snapshots_and_reruns_change_nothing(spark, small_dir, tmp_
     expected = events.merge_follow_events_into_follows(spark, small_dir)
     assert first.exceptAll(expected).count() == 0 and expected.exceptAll(first).count() == 0
     assert second.exceptAll(first).count() == 0 and first.exceptAll(second).count() == 0
+
+
+def test_integer_text_allows_no_line_end(spark):
+    from graphtables.functions.columns import is_bigint_text
+
+    df = spark.createDataFrame([("12",), ("12\r",), ("12\n",)], "t string")
+    assert [r[0] for r in df.select(is_bigint_text(F.col("t"))).collect()] == [True, False, False]
