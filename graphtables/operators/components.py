@@ -38,7 +38,7 @@ def connected_components(graph: Graph, state_dir: str | None = None, compact_eve
                        {"drops": {"size": F.lit(True)}, "labels": {"size": F.lit(True)}})
     try:
         full_round = store.last_round("labels")
-        if full_round is None:
+        if full_round is None or store.last_round("drops") is None:
             # Round 0: every vertex labelled with its own id; all of them make a first offer.
             base = graph.vertices.select("id", F.col("id").alias("label"))
             store.commit(0, "labels", base)

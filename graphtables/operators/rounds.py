@@ -1,11 +1,10 @@
 """Durable round state for iterative graph jobs.
 
-An iterative job appends the table of every completed round to a Parquet dataset below its
-state folder, partitioned by ``round``.  Spark commits an append only when every task has
-finished, so a ``round=<k>`` partition that a reader can see is complete: the partition is
-the commit mark.  A job restarted with the same state folder finds the last committed round
-and carries on from there; files of an attempt that died mid-write stay in Spark's temporary
-area, which readers skip.
+Every round of a table is written to a folder of its own attempt,
+``<name>/round=<k>/attempt=<id>``.  Spark adds the ``_SUCCESS`` file to a folder only after all of
+its data files stand there, and only attempts with that file are read.  A job restarted with the
+same state folder finds the last complete round and carries on from there; what an attempt left
+behind that died while writing, or while its files were moved into place, is never read.
 
 Small per-round figures (frontier sizes, counts of changed vertices) are collected while the
 round is written, with :meth:`DataFrame.observe`, so a round costs one Spark job.  A resumed
@@ -47,6 +46,8 @@ class RoundStore:
         self.metrics = metrics or {}
         self._stats: dict[tuple[str, int], dict] = {}
         self._schemas: dict = {}
+        # A folder made just now holds nothing to look for.
+        self._folders = self._complete() if state_dir else {}
         self._check_params(json.dumps(params or {}, sort_keys=True, default=str))
 
     def _check_params(self, params: str) -> None:
@@ -62,13 +63,20 @@ class RoundStore:
     def _path(self, name: str) -> str:
         return _child(self.dir, name)
 
+    def _complete(self) -> dict[tuple[str, int], str]:
+        """Folders of the complete rounds that the state folder holds, by table and round."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        pattern = jvm.org.apache.hadoop.fs.Path(_child(self.dir, "*/round=*/attempt=*/_SUCCESS"))
+        found = {}
+        for status in pattern.getFileSystem(conf).globStatus(pattern) or []:
+            folder = status.getPath().getParent()
+            round_no = int(folder.getParent().getName().removeprefix("round="))
+            found[folder.getParent().getParent().getName(), round_no] = folder.toString()
+        return found
+
     def rounds(self, name: str) -> list[int]:
-        """Committed rounds of table ``name``, ascending."""
-        try:
-            df = self.spark.read.parquet(self._path(name))
-        except AnalysisException:
-            return []
-        return sorted(r["round"] for r in df.select("round").distinct().collect())
+        """Complete rounds of table ``name``, ascending."""
+        return sorted(r for table, r in self._folders if table == name)
 
     def last_round(self, name: str) -> int | None:
         r = self.rounds(name)
@@ -77,12 +85,13 @@ class RoundStore:
     def commit(self, round_no: int, name: str, df: DataFrame) -> dict:
         """Append ``df`` as round ``round_no`` of table ``name``; return its observed figures."""
         metrics = self.metrics.get(name, {})
-        out = df.withColumn("round", F.lit(round_no).cast("bigint"))
-        obs = None
+        obs, out = None, df
         if metrics:
             obs = Observation(f"{self.job}-{name}-{round_no}-{uuid.uuid4().hex[:6]}")
             out = out.observe(obs, *[F.count_if(pred).alias(k) for k, pred in metrics.items()])
-        out.write.mode("append").partitionBy("round").parquet(self._path(name))
+        folder = _child(self._path(name), f"round={round_no}/attempt={uuid.uuid4().hex[:12]}")
+        out.write.parquet(folder)
+        self._folders[name, round_no] = folder
         self._schemas.setdefault(name, df.schema)
         seen = obs.get if obs else {}
         stats = {k: int(seen.get(k) or 0) for k in metrics}
@@ -99,25 +108,19 @@ class RoundStore:
         return self._stats[key]
 
     def read(self, name: str, round_no: int) -> DataFrame:
-        """One round of table ``name``, read from its own partition folder (no listing of the
-        other rounds).  A round that held no rows reads as an empty table."""
+        """One round of table ``name``, read from its own folder (no listing of the other rounds)."""
         reader = self.spark.read
         if name in self._schemas:
             # The schema is known from the write, so no file footers need reading.
             reader = reader.schema(self._schemas[name])
-        try:
-            return reader.parquet(_child(self._path(name), f"round={round_no}"))
-        except AnalysisException:
-            return self.read_all(name).where(F.col("round") == round_no).drop("round")
+        return reader.parquet(self._folders[name, round_no])
 
     def read_all(self, name: str) -> DataFrame:
-        """All committed rounds of table ``name`` with their ``round`` column."""
-        df = self.spark.read.parquet(self._path(name))
+        """All complete rounds of table ``name`` with their ``round`` column."""
+        folders = [self._folders[name, r] for r in self.rounds(name)]
+        df = self.spark.read.option("basePath", self._path(name)).parquet(*folders).drop("attempt")
         return df.withColumn("round", F.col("round").cast("bigint"))
 
     def read_all_or_none(self, name: str) -> DataFrame | None:
-        """As :meth:`read_all`, or None when no round of ``name`` holds any row."""
-        try:
-            return self.read_all(name)
-        except AnalysisException:
-            return None
+        """As :meth:`read_all`, or None when ``name`` has no complete round."""
+        return self.read_all(name) if self.rounds(name) else None

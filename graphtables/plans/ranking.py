@@ -6,7 +6,7 @@ repeated rows and self-loops counted) and are reported to six decimal places.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import degrees as deg
@@ -18,6 +18,12 @@ from .follow_graph import follow_graph, load_people
 DIGITS = 6
 
 
+def _by_rank() -> list[Column]:
+    """Highest rank first, then smallest id.  Ranks that differ only by the order in which floating
+    point sums were taken, in the last digits, are equal."""
+    return [F.round("rank", 12).desc(), F.asc("id")]
+
+
 def _rounded(ranks: DataFrame) -> DataFrame:
     return ranks.withColumn("rank", F.round("rank", DIGITS))
 
@@ -45,7 +51,7 @@ def ranked_users_with_degrees(spark: SparkSession, data_dir: str, tol: float = 0
     table = ranks.join(d, "id", "left").select(
         "id", "rank", F.coalesce("in_degree", F.lit(0).cast("bigint")).alias("in_degree"),
         F.coalesce("out_degree", F.lit(0).cast("bigint")).alias("out_degree"))
-    positioned = with_position(table, [F.desc("rank"), F.asc("id")])
+    positioned = with_position(table, _by_rank())
     return _rounded(positioned).select("position", "id", "rank", "in_degree", "out_degree")
 
 
@@ -54,9 +60,9 @@ def top_k_ranked_users(spark: SparkSession, data_dir: str, k: int = 20, tol: flo
     """The ``k`` highest-ranked users with their names (a per-task top-k, then one merge)."""
     g = follow_graph(spark, data_dir, ["name"])
     ranks = pagerank(g, tol, state_dir=state_dir)
-    top = ranks.orderBy(F.desc("rank"), F.asc("id")).limit(k)
+    top = ranks.orderBy(*_by_rank()).limit(k)
     named = top.join(g.vertices.select("id", "name"), "id", "left")
-    return _rounded(with_position(named, [F.desc("rank"), F.asc("id")])).select("position", "id", "name", "rank")
+    return _rounded(with_position(named, _by_rank())).select("position", "id", "name", "rank")
 
 
 def top_ranked_users_per_city(spark: SparkSession, data_dir: str, k: int = 3, tol: float = 0.001,
@@ -65,7 +71,7 @@ def top_ranked_users_per_city(spark: SparkSession, data_dir: str, k: int = 3, to
     g = follow_graph(spark, data_dir, ["city"])
     ranks = pagerank(g, tol, state_dir=state_dir)
     with_city = ranks.join(g.vertices.select("id", "city"), "id")
-    top = top_k_per_group(with_city, "city", [F.desc("rank"), F.asc("id")], k)
+    top = top_k_per_group(with_city, "city", _by_rank(), k)
     return _rounded(top).select("city", "position", "id", "rank")
 
 

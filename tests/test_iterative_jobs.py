@@ -31,7 +31,9 @@ def test_ranks_with_degrees(spark, data_dir):
         assert abs(r.rank - want[r.id]) < 2e-6
     order = sorted(got, key=lambda r: r.position)
     assert [r.position for r in order] == list(range(1, len(got) + 1))
-    assert all((a.rank, -a.id) >= (b.rank, -b.id) for a, b in zip(order, order[1:]))
+    # By the full rank, of which the report shows six places; equal ranks by id.
+    assert all(want[a.id] > want[b.id] + 1e-9 or abs(want[a.id] - want[b.id]) <= 1e-9 for a, b in zip(order, order[1:]))
+    assert all(a.id < b.id for a, b in zip(order, order[1:]) if want[a.id] == want[b.id])
     indeg = {}
     for _, d, _ in edges:
         indeg[d] = indeg.get(d, 0) + 1

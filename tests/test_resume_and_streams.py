@@ -113,6 +113,24 @@ def test_feed_out_of_order_with_colliding_ids(spark, odd_dir):
         assert_same(report(spark, job), odd_dir, sql)
 
 
+def test_unfinished_rounds_are_written_anew(spark, small_dir):
+    """A stop while a round's files were moved into place, and one between the first two tables."""
+    from graphtables.operators.components import connected_components
+
+    g = follow_graph(spark, small_dir, [])
+    for run, table, stopped in ((lambda s: pagerank(g, 0.001, state_dir=s), None, 3), (lambda s: connected_components(g, state_dir=s), "drops", 0)):
+        state = _fresh(spark)
+        want = dict(run(state).collect())
+        base = state.removeprefix("file:")
+        for folder, _, files in os.walk(base):
+            rounds = [int(part.removeprefix("round=")) for part in folder.split("/") if part.startswith("round=")]
+            if rounds and rounds[0] >= stopped and (table is None or f"/{table}/" in folder) and "_SUCCESS" in files:
+                os.remove(os.path.join(folder, "_SUCCESS"))
+                data = sorted(f for f in files if f.endswith(".parquet"))
+                os.remove(os.path.join(folder, data[0]))
+        assert dict(run(state).collect()) == pytest.approx(want)
+
+
 def test_loops_reuse_a_finished_state_folder(spark, small_dir):
     from graphtables.operators.components import connected_components
     from graphtables.operators.paths import descendant_counts, hop_distances, longest_paths
