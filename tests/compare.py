@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["people", "follows", "invites", "edge_lines", "name_lines", "graph_nodes", "follow_events",
-          "part", "lineitem", "customer", "supplier"]
+          "part", "lineitem", "customer", "supplier", "documents", "pages"]
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
