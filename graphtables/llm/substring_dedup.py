@@ -12,7 +12,7 @@ to the depth of 50 bytes at which the strings are equal.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,20 @@ def _positions(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(int(sizes.sum())) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
+def _piece_hashes(data: np.ndarray) -> Callable[[np.ndarray | slice, np.ndarray | slice], np.ndarray]:
+    """Gives the hashes of any pieces of the data, named by their first and end places."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix_bytes(data) * powers(BASE, len(data)), dtype=np.uint64)])
+    return lambda start, end: mix((sums[end] - sums[start]) * powers(INVERSE, len(data))[start])
+
+
+def _repeats(doc: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Which stretches equal, by the hash of their whole text, one of a smaller document."""
+    _, same = np.unique(whole, return_inverse=True)
+    smallest = np.full(len(whole), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, same, doc)
+    return doc > smallest[same]
+
+
 def stretches(slice_id: int, ids: np.ndarray, sizes: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Stretches of the strings in a slice's joined documents, and the ranges that repeat a smaller
     document of the same slice.
@@ -64,12 +78,8 @@ def stretches(slice_id: int, ids: np.ndarray, sizes: np.ndarray, data: np.ndarra
     places = _positions(offsets, np.maximum(sizes - LENGTH + 1, 0))
     if not len(places):
         return np.empty(0, STRETCH), np.empty(0, RANGE)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix_bytes(data) * powers(BASE, len(data)), dtype=np.uint64)])
-
-    def hashes(start: np.ndarray | slice, end: np.ndarray | slice, n: int) -> np.ndarray:
-        return mix((sums[end] - sums[start]) * powers(INVERSE, n)[start])
-
-    runs = hashes(slice(0, len(data) - ANCHOR + 1), slice(ANCHOR, None), len(data))
+    hashes = _piece_hashes(data)
+    runs = hashes(slice(0, len(data) - ANCHOR + 1), slice(ANCHOR, None))
     # Smallest hash with its place, over 1, 2, 4, ... and at last all choices; the leftmost of equals.
     best, width = (runs & np.uint64(0xFFFFFFFF << 32)) | np.arange(len(runs), dtype=np.uint64), 1
     while width < CHOICES:
@@ -83,11 +93,7 @@ def stretches(slice_id: int, ids: np.ndarray, sizes: np.ndarray, data: np.ndarra
     rows["anchor"], rows["doc"] = runs[anchor[first]], ids[owner[first]]
     rows["slice"], rows["start"], rows["count"] = slice_id, begin, counts
 
-    whole = hashes(begin, begin + counts + LENGTH - 1, len(data))
-    _, same = np.unique(whole, return_inverse=True)
-    smallest = np.full(same.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(smallest, same, rows["doc"])
-    later = rows["doc"] > smallest[same]
+    later = _repeats(rows["doc"], hashes(begin, begin + counts + LENGTH - 1))
     return rows[~later], _ranges(rows["slice"][later], rows["start"][later], rows["count"][later])
 
 
@@ -108,12 +114,15 @@ def repeated_strings(rows: np.ndarray, data: np.ndarray) -> np.ndarray:
     """Ranges of all strings in a bucket's stretches that also start in a smaller document."""
     sizes = rows["count"].astype(np.int64) + LENGTH - 1
     begin = np.cumsum(sizes) - sizes
-    _, group, times = np.unique(rows["anchor"], return_inverse=True, return_counts=True)
-    shared = np.flatnonzero(times[group] > 1)
+    # Stretches that repeat as a whole need no sorting.
+    equal = _repeats(rows["doc"], _piece_hashes(data)(begin, begin + sizes))
+    known = _ranges(rows["slice"][equal], rows["start"][equal], rows["count"][equal])
+    _, group, times = np.unique(np.where(equal, 0, rows["anchor"]), return_inverse=True, return_counts=True)
+    shared = np.flatnonzero((times[group] > 1) & ~equal)
     counts = rows["count"][shared].astype(np.int64)
     suffix, stretch, group = _positions(begin[shared], counts), np.repeat(shared, counts), np.repeat(group[shared], counts)
     if not len(suffix):
-        return np.empty(0, RANGE)
+        return known
     letters = np.lib.stride_tricks.sliding_window_view(data, 8)
     for depth in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
         symbols = np.ascontiguousarray(letters[suffix + depth]).view(">u8").ravel().astype(np.uint64)
@@ -126,12 +135,12 @@ def repeated_strings(rows: np.ndarray, data: np.ndarray) -> np.ndarray:
         together = np.repeat(sizes_of > 1, sizes_of)
         suffix, stretch, group = suffix[order][together], stretch[order][together], group[together]
         if not len(suffix):
-            return np.empty(0, RANGE)
+            return known
     doc = rows["doc"][stretch]
     smallest = np.minimum.reduceat(doc, np.flatnonzero(np.diff(group, prepend=-1)))
     later = doc > np.repeat(smallest, np.diff(np.flatnonzero(np.diff(group, prepend=-1)), append=len(group)))
     start = rows["start"][stretch] + suffix - begin[stretch]
-    return _ranges(rows["slice"][stretch[later]], start[later], np.ones(int(later.sum()), np.int64))
+    return np.concatenate([known, _ranges(rows["slice"][stretch[later]], start[later], np.ones(int(later.sum()), np.int64))])
 
 
 def _by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -175,11 +184,29 @@ def _documents(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(ids, "i8"), np.frombuffer(sizes, "i8"), np.frombuffer(data, np.uint8)
 
 
+def _short(anchors: np.ndarray) -> np.ndarray:
+    """Half of each hash: enough to tell the anchors of one bucket apart, as the text decides in the end."""
+    return (anchors >> np.uint64(32)).astype(np.uint32)
+
+
 def _buckets(rows: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Every bucket that a slice's stretches belong to, with their places and short anchor hashes."""
-    short = (rows["anchor"] >> np.uint64(32)).astype(np.uint32)
     for part, at in _by_part((mix(rows["anchor"]) % np.uint64(parts)).astype(np.int64)):
-        yield part, at, short[at]
+        yield part, at, _short(rows["anchor"][at])
+
+
+def _pack_stretches(rows: np.ndarray, text: np.ndarray, known: np.ndarray) -> bytes:
+    """Stretches column by column, which compresses better, with their text and known ranges."""
+    return _pack(text, known, _short(rows["anchor"]), *(rows[name] for name in STRETCH.names[1:]))
+
+
+def _unpack_stretches(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    text, known, *columns = (b"".join(p) for p in zip(*map(_unpack, packed)))
+    columns = [np.frombuffer(c, kind) for c, kind in zip(columns, ("u4", "i8", "i8", "i8", "i4"))]
+    rows = np.empty(len(columns[0]), STRETCH)
+    for name, column in zip(STRETCH.names, columns):
+        rows[name] = column
+    return rows, np.frombuffer(text, np.uint8), np.frombuffer(known, RANGE)
 
 
 def _shared_anchors(slices: DataFrame, parts: int) -> DataFrame:
@@ -211,18 +238,17 @@ def repeated_ranges(slices: DataFrame, parts: int) -> DataFrame:
                 documents = _documents(packed.as_py())
                 rows, known = stretches(slice_id, *documents)
                 flags = {answer["part"]: answer["packed"] for answer in shared.as_py() or []}
-                out = [(slice_id % parts, _pack(rows[:0], documents[2][:0], known))] if len(known) else []
+                out = [(slice_id % parts, _pack_stretches(rows[:0], documents[2][:0], known))] if len(known) else []
                 for part, at, short in _buckets(rows, parts):
                     if part in flags:
                         again = np.unpackbits(np.frombuffer(flags[part], np.uint8))[np.searchsorted(np.sort(short), short)] == 1
                         chosen = rows[at[again]]
                         text = documents[2][_positions(chosen["start"], chosen["count"].astype(np.int64) + LENGTH - 1)]
-                        out.append((part, _pack(chosen, text, known[:0])))
+                        out.append((part, _pack_stretches(chosen, text, known[:0])))
                 yield from _table(out, PART, PACKED).to_batches()
 
     def sort(table: pa.Table) -> pa.Table:
-        unpacked = zip(*(_unpack(p) for p in table.column("packed").to_pylist()))
-        rows, data, known = (np.frombuffer(b"".join(p), kind) for p, kind in zip(unpacked, (STRETCH, np.uint8, RANGE)))
+        rows, data, known = _unpack_stretches(table.column("packed").to_pylist())
         found = np.concatenate([known, repeated_strings(rows, data)])
         _, number = np.unique(found["slice"], return_inverse=True)
         return _table([(int(found["slice"][at[0]]), _pack(found[at])) for _, at in _by_part(number)], SLICE, PACKED)
