@@ -73,6 +73,13 @@ def test_repeated_strings(spark, corpus):
         seen.update(strings)
 
 
+def test_rows_with_one_id_repeat_only_smaller_ids(spark):
+    text = " ".join(words(5, 40))
+    docs = table(spark, [(2, "ü" + text), (1, text), (1, "again " + text), (None, text)]).repartition(3)
+    got = sorted((r.doc_id, r.kept_bytes.decode()) for r in substring_dedup.without_repeated_strings(docs).collect())
+    assert got == [(1, "again " + text), (1, text), (2, "ü"), (2**63 - 1, "")]
+
+
 def test_repeated_lines(spark, corpus):
     got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table(spark, corpus)).collect()}
     kept = []
