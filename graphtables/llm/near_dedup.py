@@ -5,8 +5,10 @@ a Poisson process, whose rate is its weight, to random registers; a register kee
 arrives first.  Two documents agree in a register with the probability Jaccard of their weights.  A
 shingle stops as soon as its next arrival comes after the last register's first one.
 
-Documents that agree in a whole band of registers are candidates.  Within a band, each is compared
-with the smallest one and, if that leaves them apart, with one drawn at random, never with all.
+Documents that agree in a whole band of registers are candidates.  Within a band, each is first
+compared with the one that meets most others in all bands: an original is found that way among its
+edited copies, and large groups settle without forming their pairs.  Candidates that this leaves in
+different classes are then all compared with each other, block by block.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 REGISTERS = 64
 BAND = 4  # registers of a band; 16 bands find a pair of similarity 0.8 in all but 2 of 10,000 cases
+BLOCK = 256  # texts on either side of a block of comparisons
+COLUMNS = 4096  # shingles that are compared at a time
 
 
 def signature(elements: np.ndarray, weights: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
@@ -95,6 +99,69 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", "left", "right").mapInArrow(compare, "a bigint, b bigint"))
 
 
+def _elements(value: bytes) -> np.ndarray:
+    """A sorted multiset of shingles as a set: every repetition is an element of its own."""
+    found = np.frombuffer(value, np.uint32).astype(np.uint64)
+    return (found << np.uint64(32)) + (np.arange(len(found)) - np.searchsorted(found, found)).astype(np.uint64)
+
+
+def _shared(lefts: list[np.ndarray], rights: list[np.ndarray]) -> np.ndarray:
+    """How many elements each left set has in common with each right set."""
+    left, right = np.concatenate(lefts), np.concatenate(rights)
+    common = np.intersect1d(left, right)
+    total = np.zeros((len(lefts), len(rights)), np.int64)
+    sides = []
+    for sets, joined in ((lefts, left), (rights, right)):
+        row, use = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.isin(joined, common)
+        column, row = np.searchsorted(common, joined[use]), row[use]
+        order = np.argsort(column, kind="stable")
+        sides.append((len(sets), column[order], row[order]))
+    for start in range(0, len(common), COLUMNS):
+        tables = []
+        for n, column, row in sides:
+            a, b = np.searchsorted(column, (start, start + COLUMNS))
+            tables.append(np.zeros((n, min(COLUMNS, len(common) - start)), np.float32))
+            tables[-1][row[a:b], column[a:b] - start] = 1
+        total += (tables[0] @ tables[1].T).astype(np.int64)
+    return total
+
+
+def _class_links(block: pa.Table) -> pa.Table:
+    """The pairs of classes of which two texts of a block are similar enough."""
+    first = np.array(block.column("first").to_pylist(), bool)
+    roots = block.column("root").to_numpy()
+    sets = [_elements(value) for value in block.column("shingles").to_pylist()]
+    lefts, rights = [s for s, f in zip(sets, first) if f], [s for s, f in zip(sets, first) if not f]
+    a = b = np.empty(0, np.int64)
+    if lefts and rights:
+        both = _shared(lefts, rights)
+        either = np.array([len(s) for s in lefts])[:, None] + np.array([len(s) for s in rights]) - both
+        i, j = np.nonzero((both / np.maximum(either, 1) >= SIMILARITY) & (roots[first][:, None] != roots[~first]))
+        a, b = np.unique(np.stack([roots[first][i], roots[~first][j]]), axis=1)
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_between_classes(met: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` of the classes that hold similar texts of a shared bucket.
+
+    In each bucket the texts outside its largest class are compared with all others.  Both sides are
+    cut into blocks, and every pair of blocks is a group of its own, so no task grows with a bucket.
+    """
+    members = met.join(roots.toDF("row_id", "root"), "row_id", "left").select("bucket", "row_id", F.coalesce("root", "row_id").alias("root"))
+    mixed = (members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+             .groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("largest"), F.sum("n").alias("n")).where("n > largest.n")
+             .select("bucket", F.col("largest.root").alias("main"), F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("lefts"),
+                     F.ceil(F.col("n") / BLOCK).alias("rights")))
+    members = keep(members.join(mixed, "bucket"), "near-dedup-apart")
+
+    def side(rows: DataFrame, own: str, other: str, first: bool) -> DataFrame:
+        block = {own: F.pmod(F.xxhash64("row_id"), F.col(own)), other: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1))}
+        return rows.select("bucket", "row_id", "root", F.lit(first).alias("first"), block["lefts"].alias("left"), block["rights"].alias("right"))
+
+    return (side(members.where("root != main"), "lefts", "rights", True).unionByName(side(members, "rights", "lefts", False))
+            .join(sets, "row_id").groupBy("bucket", "left", "right").applyInArrow(_class_links, "a bigint, b bigint").distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, class_id, class_size, kept`` for every document.
 
@@ -111,17 +178,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copies = signed.where("digest is not null").groupBy("digest").agg(F.min("row_id").alias("row_id"))
     firsts = keep(copies.select("row_id").join(signed.select("row_id", F.posexplode("bands").alias("band", "bucket")), "row_id"),
                   "near-dedup-bands")
-    drawn = F.struct(F.xxhash64("row_id", "band").alias("draw"), "row_id")
-    hubs = firsts.groupBy("bucket").agg(F.min("row_id").alias("hub"), F.min(drawn)["row_id"].alias("other"), F.count("*").alias("n")).where("n > 1")
-    near = keep(firsts.join(hubs, "bucket").select("row_id", "hub", "other").distinct(), "near-dedup-pairs")
+    crowds = firsts.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    met = firsts.join(crowds, "bucket").select("row_id", "bucket", "n")
+    met = keep(met.join(met.groupBy("row_id").agg(F.sum("n").alias("company")), "row_id"), "near-dedup-met")
+    hubs = met.groupBy("bucket").agg(F.max(F.struct("company", (-F.col("row_id")).alias("row")))["row"].alias("hub"))
+    near = met.join(hubs, "bucket").select(F.col("row_id").alias("a"), (-F.col("hub")).alias("b")).where("a != b").distinct()
 
     sets = signed.select("row_id", "shingles")
-    links = keep(_verified(near.select(F.col("row_id").alias("a"), F.col("hub").alias("b")).where("a != b").distinct(), sets), "near-dedup-links")
+    links = keep(_verified(near, sets), "near-dedup-links")
     roots = linked_classes(links)
-    apart = (near.select(F.col("row_id").alias("a"), F.col("other").alias("b")).where("a != b").distinct()
-             .join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
-             .where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b"))
-    roots = linked_classes(links.unionByName(_verified(apart, sets)))
+    between = keep(_links_between_classes(met.select("row_id", "bucket"), roots, sets), "near-dedup-between")
+    roots = linked_classes(links.unionByName(between))
 
     members = (signed.select("doc_id", "row_id", "digest").join(copies.withColumnRenamed("row_id", "first"), "digest", "left")
                .join(roots.toDF("first", "root"), "first", "left")

@@ -51,6 +51,40 @@ def test_near_duplicates(spark, corpus):
     assert {r.doc_id for r in left.collect()} == {i for i, _ in corpus} - {11, 12}
 
 
+def test_an_original_joins_its_edited_copies(spark):
+    base, draw = words(21, 300, 10**6), random.Random(22)
+
+    def edited(text, changes):
+        places = draw.sample(range(len(text)), changes)
+        return [f"new{draw.randrange(10**9)}" if k in places else word for k, word in enumerate(text)]
+
+    copies = [" ".join(edited(base, 5)) for _ in range(120)]
+    rows = list(enumerate([*copies[:70], " ".join(base), *copies[70:]]))
+    assert {r.class_id for r in near_dedup.near_duplicates(table(spark, rows)).collect()} == {0}
+
+
+def test_near_duplicate_classes_match_all_pairs(spark):
+    draw, texts = random.Random(23), []
+    for group in range(4):  # every text is an edited copy of any earlier one of its group
+        grown = [words(30 + group, 150, 10**6)]
+        for _ in range(40):
+            text = list(draw.choice(grown))
+            for k in draw.sample(range(150), draw.choice([2, 4, 9])):
+                text[k] = f"new{draw.randrange(10**9)}"
+            grown.append(text)
+        texts += grown
+    draw.shuffle(texts)
+    runs = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in texts]
+    want = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b]):
+                low, high = sorted((want[a], want[b]))
+                want = [low if c == high else c for c in want]
+    got = near_dedup.near_duplicates(table(spark, enumerate(map(" ".join, texts)))).collect()
+    assert {r.doc_id: r.class_id for r in got} == dict(enumerate(want)) and len(set(want)) > 8
+
+
 def test_signatures_estimate_similarity():
     draw = np.random.default_rng(5)
     agree = []
