@@ -120,14 +120,22 @@ def test_repeated_lines(spark, corpus):
     for doc_id, text in corpus:
         lines = []
         for line in (text or "").split("\n"):
-            own = frozenset(w for w in line.lower().split(" ") if w)
-            if len(own) < 5 or not any(len(own & k) >= 0.8 * len(own | k) - 1e-9 for k in kept):
+            own = frozenset(line.lower().split())
+            if not own or not any(len(own & k) >= 0.8 * len(own | k) - 1e-9 for k in kept):
                 lines.append(line)
-            if len(own) >= 5:
+            if own:
                 kept.append(own)
         assert got[doc_id] == (None if text is None else "\n".join(lines)), doc_id
 
 
+def test_short_and_unspaced_lines_repeat_too(spark):
+    unspaced = "今日は天気がいいので公園まで散歩に行きました"
+    rows = [(1, f"All rights reserved.\n\none\ttwo three four five\n{unspaced}。\n猫"),
+            (2, f"new\n\nall  rights reserved.\r\none two three\u3000four\tfive\n{unspaced}よ。\n猫\n犬\none two three four")]
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "new\n\n犬"}
+
+
 def test_leaks_in_any_order(spark, corpus):
     item = words(8, 40)
     docs = [*corpus, (1, " ".join(["x", *item[20:], "y", "z", *item[:20]])), (2, " ".join(item[:12])), (3, " ".join(item).upper())]
