@@ -149,12 +149,15 @@ class Unigrams:
 def learn(labelled: DataFrame, pieces: list[str], fit_docs: int = 2000, rounds: int = 2) -> pd.DataFrame:
     """Piece probabilities (rows) by language (columns), learned from ``text`` and ``lang``.
 
-    At most ``fit_docs`` labelled documents, drawn by a hash of their text, are used.  What reaches
-    the driver is one sum per piece and language.
+    Of every language about ``fit_docs`` distinct texts, drawn by their hash, are used, and all of them
+    where it has no more; so no language is missed for being rare.  What reaches the driver is one
+    sum per piece and language.
     """
     spark = labelled.sparkSession
-    sample = (labelled.where("lang is not null and text is not null").select("text", "lang")
-              .orderBy(F.xxhash64("text"), "lang").limit(fit_docs))
+    rows = labelled.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("text").alias("draw"))
+    sizes = rows.select("lang", "draw").distinct().groupBy("lang").agg(F.count("*").alias("size"))
+    sample = (rows.join(F.broadcast(sizes), "lang").where(F.pmod("draw", F.lit(1 << 40)) / 2.0 ** 40 * F.col("size") < fit_docs)
+              .dropDuplicates(["lang", "draw"]))
     words = keep(
         sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{1,48})"), F.lit(1))).alias("word"))
         .groupBy("lang", "word").agg(F.count("*").alias("n")), "language-words")

@@ -86,6 +86,12 @@ def test_segmentations_are_summed():
     assert np.allclose(np.exp(model.words(words)), want)
 
 
+def test_rare_languages_are_learned_beside_many_copies(spark):
+    rows = [(f"the house {'x' * (k % 40)} {'y' * (k // 40)}", "en") for k in range(800)] + [("la maison", "fr")] * 500 + [("das haus", "de")]
+    chances = language_id.learn(spark.createDataFrame(rows, "text string, lang string"), ["the", "das", "la"], fit_docs=20)
+    assert list(chances.columns) == ["de", "en", "fr"]
+
+
 def test_languages(spark, mid_dir, vocabulary):
     got = language_id.document_languages(spark, mid_dir)
     docs = spark.read.parquet(os.path.join(mid_dir, "documents.parquet")).select("doc_id", "lang")
