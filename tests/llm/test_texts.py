@@ -20,6 +20,19 @@ def test_main_text(spark):
     assert got == {1: "First\n\none & First two\n\nSame", 2: "Second\n\none & Second two\n\nSame", 3: "", 4: "only text", 5: ""}
 
 
+def test_forms_and_named_article_parts_may_hold_text(spark):
+    form = "<form id='page'><div>My site</div><div><h1>{0}</h1><p>About {0}</p></div><form>Your name</form></form>"
+    article = ("<article><header class='entry-header'><h1>{0}</h1></header><p>About {0}</p><div class='notice'>{0} was corrected</div>"
+               "<div class='share'>Share this</div><div class='related'><a>More on {0}</a></div><div class='comments'>{0}? No!</div></article>")
+    titles = ["First", "Second", "Third", "Fourth", "Fifth", "Sixth"]
+    rows = [(k, f"http://{host}.example/{k}", page.format(title)) for k, (host, page, title) in enumerate(
+        [("a", form, t) for t in titles] + [("b", article, t) for t in titles] + [("c", form, "Only"), ("d", article, "Only")])]
+    got = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert [got[k] for k in range(6)] == [f"{t}\n\nAbout {t}" for t in titles]
+    assert [got[k] for k in range(6, 12)] == [f"{t}\n\nAbout {t}\n\n{t} was corrected" for t in titles]
+    assert "Only\n\nAbout Only" in got[12] and got[13].startswith("Only\n\nAbout Only\n\nOnly was corrected")
+
+
 def test_url_rules_and_trees(spark):
     urls = ["https://WWW.Example.com/en/1?q=1", "http://example.com/en/", "http://b.net/es/1", "http://b.net/de/1", "x.com/en/", None, "http://a.com"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
