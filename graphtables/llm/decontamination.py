@@ -25,6 +25,15 @@ COVERAGE = 0.5  # share of an item's words in tiles from which on it counts as l
 BLOCK_CHARACTERS = 20_000_000  # of benchmark text that a task holds at once
 
 
+def least_share(n_words: int, coverage: float = COVERAGE) -> float:
+    """Share of an item's words that must lie in tiles.
+
+    One common phrase covers half of a short item, so up to ten words nearly all must be found; the
+    share then falls evenly and reaches 0.5 at fifteen words.
+    """
+    return max(coverage, min(0.9, 0.9 - 0.08 * (n_words - 10)) if n_words < 15 else 0.0)
+
+
 def tiled_words(item: np.ndarray, text: np.ndarray, shortest: int = SEED_WORDS) -> int:
     """How many words of ``item`` lie in tiles shared with ``text``; both are word hashes."""
     free_item, free_text = np.ones(len(item), bool), np.ones(len(text), bool)
@@ -77,7 +86,7 @@ class Items:
         found = []
         for k in sorted({int(k) for a, b in zip(low, high) for k in self.owners[a:b]}):
             share = tiled_words(self.words[k], words) / len(self.words[k])
-            if share >= coverage:
+            if share >= least_share(len(self.words[k]), coverage):
                 found.append((self.ids[k], share))
         return found
 
@@ -109,7 +118,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """``doc_id, item_id, coverage`` for every benchmark item that a document leaks.
 
     Case and punctuation do not matter.  Null and empty texts leak nothing, and items of fewer than
-    five words are too short to tell a leak from chance.
+    five words are too short to tell a leak from chance: ``unchecked_items`` lists them.
     """
     found = []
     for shared in _blocks(benchmark, item_id_col, item_text_col):
@@ -130,6 +139,16 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     return result
 
 
+def unchecked_items(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
+    """``item_id`` of the items that are too short to be searched for."""
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            short = pa.array([len(word_hashes(text.as_py())[0]) < SEED_WORDS for text in batch.column("text")], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").filter(short)], ["item_id"])
+
+    return texts(benchmark, id_col, text_col).mapInArrow(select, "item_id bigint")
+
+
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
                   item_text_col: str = "text", coverage: float = COVERAGE) -> DataFrame:
     """The documents, all columns kept, that leak no benchmark item."""

@@ -146,6 +146,13 @@ def test_leaks_in_any_order(spark, corpus):
     assert {r.doc_id for r in left.collect()} == {i for i, _ in docs} - {1, 3}
 
 
+def test_a_common_phrase_is_no_leak_of_a_short_item(spark):
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Who?"), (3, None)], "item_id bigint, text string")
+    docs = table(spark, [(1, "So what is the capital of Peru, they asked."), (2, "Q: what is the capital of France")])
+    assert [(r.doc_id, r.item_id) for r in decontamination.leaked_items(docs, benchmark).collect()] == [(2, 1)]
+    assert {r.item_id for r in decontamination.unchecked_items(benchmark).collect()} == {2, 3}
+
+
 def test_linked_classes(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(60, 50), (70, 60), (50, 70), (80, 80)]
     got = dict(linked_classes(spark.createDataFrame(links, "a bigint, b bigint")).collect())
