@@ -2,7 +2,8 @@
 
 * :func:`with_position` numbers every row of a total order without a global window (which
   would move all rows into one task): rows are range-partitioned and sorted, each partition
-  numbers its own rows, and a per-partition offset (one small row per partition) is added.
+  numbers its own rows, and a per-partition offset (one small row per partition) is added.  The
+  numbered rows are written first, so that a lost executor cannot renumber them.
 * :func:`top_k_per_group` keeps the first ``k`` rows of each group with ``row_number`` and a
   filter; Spark plans that as a window group limit that runs on the map side before the
   shuffle (at most ``k`` rows per group leave each task), so a group holding a third of all
@@ -11,10 +12,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import keep
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -23,8 +25,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    tagged = ordered.select("*", F.spark_partition_id().alias("_pid"),
-                            F.monotonically_increasing_id().alias("_mid")).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = keep(ordered.select("*", F.spark_partition_id().alias("_pid"),
+                                 F.monotonically_increasing_id().alias("_mid")), "positions")
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))

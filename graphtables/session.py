@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the graph jobs on any cluster: adaptive execution re-plans joins from
 # measured sizes, splits skewed partitions (celebrity accounts) and coalesces small ones.
@@ -87,3 +87,14 @@ def _join(base: str, name: str) -> str:
     if "://" in base:
         return base.rstrip("/") + "/" + name
     return os.path.join(base, name)
+
+
+def keep(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below ``spark.checkpoint.dir`` and read it back.
+
+    The files outlive executors, so later steps neither recompute ``df`` nor lose it, and row ids
+    drawn while writing stay fixed.
+    """
+    path = _join(new_state_dir(df.sparkSession, name), "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
