@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import new_state_dir
+from ..session import keep
+
+__all__ = ["keep", "texts"]
 
 
 def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -15,15 +17,3 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     names, can neither clash with working columns nor be read from storage for nothing.
     """
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-
-
-def keep(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder below ``spark.checkpoint.dir`` and read it back.
-
-    The files outlive executors, so later steps neither recompute ``df`` nor lose it, and row ids
-    drawn while writing stay fixed.
-    """
-    spark: SparkSession = df.sparkSession
-    path = new_state_dir(spark, name) + "/table"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
