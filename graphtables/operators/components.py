@@ -1,72 +1,130 @@
-"""Weakly connected components by smallest-id label propagation.
+"""Connected components, ignoring or respecting the direction of edges.
 
-Every vertex starts labelled with its own id.  In each round the vertices whose label dropped
-in the last round offer it to their neighbours in both edge directions; a neighbour takes the
-smallest offer when it is below its own label.  The loop ends when no label drops, after at
-most the diameter of the largest component.
+Both rest on one loop: vertices send a label along their edges, a vertex keeps the lowest label
+that reaches it, and only those whose label dropped send again.  A round writes the dropped labels
+alone; every few rounds they are folded into a full table, so looking up the current labels
+reads one full table and a few small ones.  A stopped job goes on from its last written round.
 
-The undirected neighbour table is built once (one row per distinct unordered pair, in both
-directions) and cached hash-partitioned on the sending vertex; offers are reduced with a
-partial ``min`` per receiver.  Labels are kept as a round table of the vertices whose label
-changed; the current label of a vertex is the minimum over those tables and its own id.
+*Weak* components send every vertex's own id both ways.
+
+*Strong* components are found by reach in both directions.  What a pivot reaches and is also reached
+by is its component.  The first pivot is a vertex with many edges in and out, whose component is
+usually by far the largest.  After that, every vertex left is a pivot at once: each takes the first
+pivot, in a random order, that reaches it, and only edges within such a region matter from then on.
+A random order keeps the number of passes near the logarithm of the longest chain of components.
+Vertices that nothing enters or leaves are components of their own and are trimmed before each pass.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..graph import Graph
+from ..session import new_state_dir
 from .rounds import RoundStore
+from .spread import SpreadEdges
 
+COMPACT_EVERY = 4  # rounds after which dropped labels are folded into a full table
 
-def connected_components(graph: Graph, state_dir: str | None = None, compact_every: int = 4) -> DataFrame:
-    """``(id, component)``: component is the smallest id of the vertex's connected set.
 
-    Each round writes only the vertices whose label dropped (table ``drops``).  Every
-    ``compact_every`` rounds the drops are folded into a full label table (``labels``), so
-    looking up current labels reads one full table plus a few small drop tables.
-    """
-    spark = graph.edges.sparkSession
-    pairs = graph.edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).where(
-        F.col("a") != F.col("b")).distinct()
-    nbrs = (pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-            .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-            .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
-    store = RoundStore(spark, "components", state_dir, {"compact_every": compact_every},
+def _lowest_labels(edges: DataFrame, seeds: DataFrame, job: str, state_dir: str | None, params: dict | None = None) -> DataFrame:
+    """``(id, label)`` for every vertex that a seed reaches: the lowest label of those seeds."""
+    store = RoundStore(edges.sparkSession, job, state_dir, params or {},
                        {"drops": {"size": F.lit(True)}, "labels": {"size": F.lit(True)}})
-    try:
-        full_round = store.last_round("labels")
-        if full_round is None or store.last_round("drops") is None:
-            # Round 0: every vertex labelled with its own id; all of them make a first offer.
-            base = graph.vertices.select("id", F.col("id").alias("label"))
-            store.commit(0, "labels", base)
-            store.commit(0, "drops", base)
-            full_round = 0
-        r = max(full_round, store.last_round("drops") or 0)
-        changed = store.stats("drops", r)["size"] if store.last_round("drops") == r else 0
-        while changed > 0:
-            current = _current_labels(store, full_round, r)
-            frontier = store.read("drops", r).select(F.col("id").alias("src"), "label")
-            offers = frontier.join(nbrs, "src").groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer"))
-            lowered = offers.join(current, "id").where(F.col("offer") < F.col("label")).select(
-                "id", F.col("offer").alias("label"))
-            r += 1
-            changed = store.commit(r, "drops", lowered)["size"]
-            if changed and (r - full_round) % compact_every == 0:
-                store.commit(r, "labels", _current_labels(store, full_round, r))
-                full_round = r
-    finally:
-        nbrs.unpersist()
-    return _current_labels(store, full_round, r).select("id", F.col("label").alias("component"))
-
-
-def _current_labels(store: RoundStore, full_round: int, last: int) -> DataFrame:
-    """Labels after round ``last``: the full table of ``full_round`` lowered by later drops."""
-    full = store.read("labels", full_round).select("id", "label")
-    if last <= full_round:
-        return full
-    drops = (store.read_all("drops").where((F.col("round") > full_round) & (F.col("round") <= last))
-             .groupBy("id").agg(F.min("label").alias("low")))
-    return full.join(drops, "id", "left").select("id", F.least("label", F.coalesce("low", "label")).alias("label"))
+    full, r = store.last_round("labels"), store.last_round("drops")
+    if full is None or r is None:
+        full = r = 0
+        store.commit(0, "labels", seeds.select("id", "label"))
+        store.commit(0, "drops", store.read("labels", 0))
+    changed = store.stats("drops", r)["size"]
+    if changed:
+        with SpreadEdges(edges) as spread:
+            while changed:
+                if r - full >= COMPACT_EVERY:
+                    store.commit(r, "labels", _current_labels(store, full, r))
+                    full = r
+                senders = store.read("drops", r).select(F.col("id").alias("src"), "label")
+                offers = spread.leaving(senders).groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer"))
+                known = _current_labels(store, full, r)
+                lowered = offers.join(known, "id", "left").where("label is null or offer < label").select(
+                    "id", F.col("offer").alias("label"))
+                r += 1
+                changed = store.commit(r, "drops", lowered)["size"]
+    return _current_labels(store, full, r)
+
+
+def _current_labels(store: RoundStore, full: int, last: int) -> DataFrame:
+    """Labels after round ``last``: the full table of round ``full``, lowered by later drops."""
+    labels = store.read("labels", full)
+    for r in range(full + 1, last + 1):
+        labels = labels.unionByName(store.read("drops", r))
+    return labels if last == full else labels.groupBy("id").agg(F.min("label").alias("label"))
+
+
+def connected_components(graph: Graph, state_dir: str | None = None) -> DataFrame:
+    """``(id, component)``: component is the smallest id of the vertex's connected set."""
+    ends = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both_ways = graph.edges.where("src != dst").select(F.inline(ends)).distinct()
+    seeds = graph.vertices.select("id", F.col("id").alias("label"))
+    return _lowest_labels(both_ways, seeds, "components", state_dir).select("id", F.col("label").alias("component"))
+
+
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """The edges that come from a vertex with edges in and go to a vertex with edges out."""
+    entered, left = edges.select(F.col("dst").alias("src")).distinct(), edges.select(F.col("src").alias("dst")).distinct()
+    return edges.join(entered, "src", "left_semi").join(left, "dst", "left_semi").select("src", "dst")
+
+
+def _central_vertex(edges: DataFrame) -> DataFrame:
+    """The vertex whose edges in and out are both many, with the label 0."""
+    degrees = edges.select(F.inline(F.array(
+        F.struct(F.col("src").alias("id"), F.lit(1).alias("o"), F.lit(0).alias("i")),
+        F.struct(F.col("dst").alias("id"), F.lit(0).alias("o"), F.lit(1).alias("i"))))).groupBy("id").agg(
+        F.least(F.sum("o"), F.sum("i")).alias("n"))
+    return degrees.orderBy(F.desc("n"), "id").limit(1).select("id", F.lit(0).cast("bigint").alias("label"))
+
+
+def strongly_connected_components(graph: Graph, state_dir: str | None = None) -> DataFrame:
+    """``(id, component)``: the smallest id among the vertices that reach this one and are reached by it.
+
+    Weights, repeated edges and self-loops do not matter.  A vertex on no cycle with others is its own
+    component.
+    """
+    base = state_dir or new_state_dir(graph.edges.sparkSession, "strong-components")
+    store = RoundStore(graph.edges.sparkSession, "strong-components", base, {}, {"edges": {"size": F.lit(True)}})
+    n = store.last_round("edges")
+    if n is None:
+        n = 0
+        store.commit(0, "edges", _trimmed(graph.edges.where("src != dst").select("src", "dst").distinct()))
+    while store.stats("edges", n)["size"]:
+        edges = store.read("edges", n)
+        # The hash gives every id a place of its own in an order that has nothing to do with the graph.
+        seeds = (_central_vertex(edges) if n == 0 else
+                 edges.select(F.col("src").alias("id")).distinct().withColumn("label", F.xxhash64("id")))
+        if "seeds" not in store.tables(n):
+            store.commit(n, "seeds", seeds)
+        seeds = store.read("seeds", n)
+        reached = _lowest_labels(edges, seeds, "forward", f"{base}/forward-{n}")
+        if "inside" not in store.tables(n):
+            # Edges between regions lie on no cycle.  The first pass leaves one more region: what was not reached.
+            regions = edges.join(reached.select(F.col("id").alias("src"), "label"), "src", "left").join(
+                reached.select(F.col("id").alias("dst"), F.col("label").alias("other")), "dst", "left")
+            store.commit(n, "inside", regions.where(F.col("label").eqNullSafe(F.col("other"))).select("src", "dst", "label"))
+        inside = store.read("inside", n)
+        pivots = seeds.join(reached, ["id", "label"], "left_semi")
+        backwards = inside.where("label is not null").select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        found = _lowest_labels(backwards, pivots, "backward", f"{base}/backward-{n}")
+        if "found" not in store.tables(n):
+            lowest = found.groupBy("label").agg(F.min("id").alias("component"))
+            store.commit(n, "found", found.join(lowest, "label").select("id", "component"))
+        done = store.read("found", n).select("id")
+        open_edges = inside.select("src", "dst").join(done.withColumnRenamed("id", "src"), "src", "left_anti").join(
+            done.withColumnRenamed("id", "dst"), "dst", "left_anti")
+        n += 1
+        store.commit(n, "edges", _trimmed(open_edges))
+    found = store.read_all_or_none("found")
+    ids = graph.vertices.select("id")
+    if found is None:
+        return ids.select("id", F.col("id").alias("component"))
+    return ids.join(found.select("id", "component"), "id", "left").select("id", F.coalesce("component", "id").alias("component"))

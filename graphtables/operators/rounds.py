@@ -20,7 +20,6 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,33 +30,57 @@ def _child(base: str, name: str) -> str:
     return base.rstrip("/") + "/" + name
 
 
+def _fingerprint(edges: DataFrame) -> list[int]:
+    """Row count and checksum of a table, the same in any order of its rows."""
+    row = edges.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64(*edges.columns) % (1 << 31)), F.lit(0))).first()
+    return [row[0], row[1]]
+
+
 class RoundStore:
     """Round tables of one run of an iterative job.
 
     ``metrics`` maps a table name to named row predicates (``{"active": F.col("delta") > tol}``);
     the number of rows satisfying each is observed whenever a round of that table is written.
+
+    A ``state_dir`` is bound to the ``params`` and ``edges`` it was first used with: going on with another
+    graph or source raises ``ValueError``.  Limits on the number of rounds are no such parameters, so a
+    run that one stopped can go on with a higher one.
     """
 
     def __init__(self, spark: SparkSession, job: str, state_dir: str | None = None,
-                 params: dict | None = None, metrics: dict[str, dict[str, Column]] | None = None):
+                 params: dict | None = None, metrics: dict[str, dict[str, Column]] | None = None,
+                 edges: DataFrame | None = None):
         self.spark = spark
         self.job = job
         self.dir = state_dir or new_state_dir(spark, job)
         self.metrics = metrics or {}
         self._stats: dict[tuple[str, int], dict] = {}
         self._schemas: dict = {}
-        # A folder made just now holds nothing to look for.
+        # A folder made just now holds nothing to look for, and nobody can have used it for another graph.
         self._folders = self._complete() if state_dir else {}
-        self._check_params(json.dumps(params or {}, sort_keys=True, default=str))
-
-    def _check_params(self, params: str) -> None:
-        path = _child(self.dir, "_params")
-        try:
-            recorded = self.spark.read.parquet(path).first()["params"]
-        except AnalysisException:
-            self.spark.createDataFrame([(params,)], "params string").coalesce(1).write.mode("errorifexists").parquet(path)
+        if state_dir:
+            self._check_params((params or {}) | ({"edges": _fingerprint(edges)} if edges is not None else {}))
+
+    def _hadoop_path(self, path: str):
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        found = jvm.org.apache.hadoop.fs.Path(path)
+        return found, found.getFileSystem(conf)
+
+    def _check_params(self, params: dict) -> None:
+        """Refuse a folder that holds the rounds of another graph, source or setting."""
+        text = json.dumps(params, sort_keys=True, default=str)
+        path, files = self._hadoop_path(_child(self.dir, "_params.json"))
+        if not files.exists(path):
+            if self._folders:
+                raise ValueError(f"state folder {self.dir} does not say which run it belongs to")
+            out = files.create(path, False)
+            out.write(bytearray(text.encode("utf-8")))
+            out.close()
             return
-        if recorded != params:
+        stream = files.open(path)
+        recorded = bytes(stream.readAllBytes()).decode("utf-8")
+        stream.close()
+        if recorded != text:
             raise ValueError(f"state folder {self.dir} belongs to a run with other parameters: {recorded}")
 
     def _path(self, name: str) -> str:
@@ -65,10 +88,9 @@ class RoundStore:
 
     def _complete(self) -> dict[tuple[str, int], str]:
         """Folders of the complete rounds that the state folder holds, by table and round."""
-        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
-        pattern = jvm.org.apache.hadoop.fs.Path(_child(self.dir, "*/round=*/attempt=*/_SUCCESS"))
+        pattern, files = self._hadoop_path(_child(self.dir, "*/round=*/attempt=*/_SUCCESS"))
         found = {}
-        for status in pattern.getFileSystem(conf).globStatus(pattern) or []:
+        for status in files.globStatus(pattern) or []:
             folder = status.getPath().getParent()
             round_no = int(folder.getParent().getName().removeprefix("round="))
             found[folder.getParent().getParent().getName(), round_no] = folder.toString()
@@ -78,6 +100,10 @@ class RoundStore:
         """Complete rounds of table ``name``, ascending."""
         return sorted(r for table, r in self._folders if table == name)
 
+    def tables(self, round_no: int) -> set[str]:
+        """Names of the tables that have round ``round_no`` complete."""
+        return {table for table, r in self._folders if r == round_no}
+
     def last_round(self, name: str) -> int | None:
         r = self.rounds(name)
         return r[-1] if r else None

@@ -139,3 +139,42 @@ def descendants(edges):
             seen |= frontier
         out[a] = (len(seen), depth)
     return out
+
+
+def strong_components(vertices, edges):
+    """{id: smallest id that it reaches and that reaches it}, by plain reachability."""
+    def reach(start, adjacent):
+        seen, todo = {start}, [start]
+        while todo:
+            for v in adjacent[todo.pop()]:
+                if v not in seen:
+                    seen.add(v)
+                    todo.append(v)
+        return seen
+
+    forward, backward = defaultdict(set), defaultdict(set)
+    for s, d in edges:
+        forward[s].add(d)
+        backward[d].add(s)
+    found = {}
+    for v in sorted(vertices):
+        if v not in found:
+            found.update(dict.fromkeys(reach(v, forward) & reach(v, backward), v))
+    return found
+
+
+def core_numbers(vertices, edges):
+    """{id: core} by taking away the vertex with the fewest links again and again."""
+    linked = {v: set() for v in vertices}
+    for s, d in edges:
+        if s != d:
+            linked[s].add(d)
+            linked[d].add(s)
+    core, k = {}, 0
+    while linked:
+        v = min(linked, key=lambda u: len(linked[u]))
+        k = max(k, len(linked[v]))
+        core[v] = k
+        for u in linked.pop(v):
+            linked[u].discard(v)
+    return core
