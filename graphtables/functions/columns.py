@@ -14,7 +14,7 @@ _BIGINT_MIN_ABS = "9223372036854775808"
 
 def trim_blanks(col: Column | str) -> Column:
     """Strip leading and trailing spaces and tabs (nothing else)."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^[ \t]+|[ \t]+\z", "")
 
 
 def is_bigint_text(text: Column) -> Column:
@@ -46,3 +46,8 @@ def text_or_empty(col: Column | str) -> Column:
     """A string column with null shown as empty text, for report sentences."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(c, F.lit(""))
+
+
+def utc_date(timestamp: Column | str) -> Column:
+    """The calendar day in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / 86_400_000_000).cast("int"))

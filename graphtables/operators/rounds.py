@@ -24,18 +24,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_state_dir
+from ..sources.tables import fingerprint
 
 
 def _child(base: str, name: str) -> str:
     return base.rstrip("/") + "/" + name
 
 
-def _fingerprint(edges: DataFrame) -> list[int]:
-    """Row count and checksum of a table, the same in any order of its rows."""
-    row = edges.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64(*edges.columns) % (1 << 31)), F.lit(0))).first()
-    return [row[0], row[1]]
-
-
 class RoundStore:
     """Round tables of one run of an iterative job.
 
@@ -59,7 +54,7 @@ class RoundStore:
         # A folder made just now holds nothing to look for, and nobody can have used it for another graph.
         self._folders = self._complete() if state_dir else {}
         if state_dir:
-            self._check_params((params or {}) | ({"edges": _fingerprint(edges)} if edges is not None else {}))
+            self._check_params((params or {}) | ({"edges": fingerprint(edges)} if edges is not None else {}))
 
     def _hadoop_path(self, path: str):
         jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..graph import Graph
 from ..operators.joins import join_vertices, join_names
 from ..operators.pagerank import pagerank
+from ..session import new_state_dir
 from ..sources import text_lists as tl
 from ..sources.tables import LINE_COLUMNS, read_table
 from .follow_graph import VERTICES_CTE, follow_graph
@@ -132,3 +133,26 @@ def named_ranks_from_text_exports(spark: SparkSession, data_dir: str, tol: float
     ranks = pagerank(Graph.from_edges(edges), tol, state_dir=state_dir).withColumn("rank", F.round("rank", 6))
     names = parse_name_list(spark, data_dir, mode).select("id", "name")
     return join_names(ranks, names).select("id", "name", "rank")
+
+
+LOAD_TEXT_EXPORTS_SQL = f"""WITH e AS (SELECT file_name, line_no FROM ({PARSE_EDGE_LIST_SQL})),
+eq AS (SELECT file_name, line_no FROM ({EDGE_LIST_QUARANTINE_SQL})),
+n AS (SELECT file_name, line_no FROM ({PARSE_NAME_LIST_SQL})),
+nq AS (SELECT file_name, line_no FROM ({NAME_LIST_QUARANTINE_SQL})),
+l AS (SELECT 'edges' AS source, l.file_name, e.line_no IS NOT NULL AS loaded, eq.line_no IS NOT NULL AS malformed
+      FROM edge_lines l LEFT JOIN e USING (file_name, line_no) LEFT JOIN eq USING (file_name, line_no)
+      UNION ALL
+      SELECT 'names', l.file_name, n.line_no IS NOT NULL, nq.line_no IS NOT NULL
+      FROM name_lines l LEFT JOIN n USING (file_name, line_no) LEFT JOIN nq USING (file_name, line_no))
+SELECT source, file_name, count(*) AS lines, count(*) FILTER (WHERE loaded) AS loaded,
+       count(*) FILTER (WHERE NOT loaded AND NOT malformed) AS skipped, count(*) FILTER (WHERE malformed) AS malformed
+FROM l GROUP BY source, file_name"""
+
+
+def load_text_exports(spark: SparkSession, data_dir: str, table_dir: str | None = None, mode: str = tl.DROP) -> DataFrame:
+    """Load all text exports into tables below ``table_dir`` and report on every file.
+
+    By default the tables go to a fresh folder below the checkpoint folder.
+    """
+    table_dir = table_dir or new_state_dir(spark, "text-exports")
+    return tl.load_text_exports(edge_lines(spark, data_dir), name_lines(spark, data_dir), table_dir, mode).read("report")

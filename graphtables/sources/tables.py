@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,6 +23,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
+def fingerprint(table: DataFrame) -> list[int]:
+    """Row count and checksum of a table, the same in any order of its rows."""
+    row = table.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64(*table.columns) % (1 << 31)), F.lit(0))).first()
+    return [row[0], row[1]]
+
+
 PEOPLE_COLUMNS = ["user_id", "name", "age", "sex", "city", "joined_at"]
 FOLLOWS_COLUMNS = ["src", "dst", "weight", "followed_at"]
 INVITES_COLUMNS = ["inviter_id", "invitee_id", "reward_points", "channel", "invited_at"]

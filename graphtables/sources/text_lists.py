@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_bigint_text, trim_blanks
+from .committed import CommittedTables
+from .tables import fingerprint
 
 FAIL = "fail"
 DROP = "drop"
@@ -120,6 +122,38 @@ def _fail_on_first(classified: DataFrame) -> None:
             f"malformed line {bad['file_name']}:{bad['line_no']} ({bad['reason']}): {bad['line']!r}")
 
 
+def load_text_exports(edge_lines: DataFrame, name_lines: DataFrame, table_dir: str, mode: str = FAIL) -> CommittedTables:
+    """Load both kinds of exports into the tables ``edges``, ``names``, ``malformed`` and ``report``.
+
+    All four change together, and loading the same lines again leaves them as they are.  In fail mode a
+    malformed line raises before anything is written; in drop mode it goes to ``malformed``
+    with its file, line number, text and reason.  ``report`` says for each file how many lines were loaded,
+    skipped and malformed.
+    """
+    classified = {"edges": _classify_edges(edge_lines), "names": _name_fields(name_lines)}
+    if mode == FAIL:
+        for lines in classified.values():
+            _fail_on_first(lines)
+
+    def tables() -> dict[str, DataFrame]:
+        lines = [c.select(F.lit(source).alias("source"), "file_name", "line_no", "line", "_skip", "reason")
+                 for source, c in classified.items()]
+        both = lines[0].unionByName(lines[1])
+        malformed = F.col("reason").isNotNull()
+        return {
+            "edges": parse_edge_list(edge_lines, DROP),
+            "names": parse_name_list(name_lines, DROP),
+            "malformed": both.where(malformed).drop("_skip"),
+            "report": both.groupBy("source", "file_name").agg(
+                F.count("*").alias("lines"), F.count_if(~malformed & ~F.col("_skip")).alias("loaded"),
+                F.count_if("_skip").alias("skipped"), F.count_if(malformed).alias("malformed")),
+        }
+
+    loaded = CommittedTables(edge_lines.sparkSession, table_dir)
+    loaded.write([fingerprint(edge_lines), fingerprint(name_lines)], tables)
+    return loaded
+
+
 def vertices_of_edge_list(edges: DataFrame) -> DataFrame:
     """The vertex set of a parsed edge list, each with attribute 1."""
     ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()

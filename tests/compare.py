@@ -32,7 +32,7 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
-    if isinstance(v, (pd.Timestamp,)) or type(v).__name__ == "datetime":
+    if isinstance(v, (pd.Timestamp,)) or type(v).__name__ in ("datetime", "date"):
         ts = pd.Timestamp(v)
         return ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo else ts
     if hasattr(v, "tolist"):

@@ -91,15 +91,15 @@ def test_merge_is_idempotent_on_tables(spark, small_dir):
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
 
 
-def test_merge_writes_snapshots_and_reruns_change_nothing(spark, small_dir, tmp_path):
-    table = str(tmp_path / "follows_table")
-    assert events.write_merged_follows(spark, small_dir, table) == 1
-    first = events.latest_snapshot(spark, table)[1]
-    assert events.write_merged_follows(spark, small_dir, table) == 2
-    second = events.latest_snapshot(spark, table)[1]
+def test_merge_in_place_and_reruns_change_nothing(spark, small_dir, tmp_path):
+    table = tmp_path / "follows_table"
+    first = events.write_merged_follows(spark, small_dir, str(table))
+    files = sorted(table.rglob("*"))
+    second = events.write_merged_follows(spark, small_dir, str(table))
     expected = events.merge_follow_events_into_follows(spark, small_dir)
     assert first.exceptAll(expected).count() == 0 and expected.exceptAll(first).count() == 0
     assert second.exceptAll(first).count() == 0 and first.exceptAll(second).count() == 0
+    assert sorted(table.rglob("*")) == files
 
 
 def test_integer_text_allows_no_line_end(spark):
