@@ -28,10 +28,10 @@ from .spread import SpreadEdges
 COMPACT_EVERY = 4  # rounds after which dropped labels are folded into a full table
 
 
-def _lowest_labels(edges: DataFrame, seeds: DataFrame, job: str, state_dir: str | None, params: dict | None = None) -> DataFrame:
+def _lowest_labels(edges: DataFrame, seeds: DataFrame, job: str, state_dir: str | None) -> DataFrame:
     """``(id, label)`` for every vertex that a seed reaches: the lowest label of those seeds."""
-    store = RoundStore(edges.sparkSession, job, state_dir, params or {},
-                       {"drops": {"size": F.lit(True)}, "labels": {"size": F.lit(True)}})
+    store = RoundStore(edges.sparkSession, job, state_dir, {},
+                       {"drops": {"size": F.lit(True)}, "labels": {"size": F.lit(True)}}, edges)
     full, r = store.last_round("labels"), store.last_round("drops")
     if full is None or r is None:
         full = r = 0
@@ -92,7 +92,8 @@ def strongly_connected_components(graph: Graph, state_dir: str | None = None) ->
     component.
     """
     base = state_dir or new_state_dir(graph.edges.sparkSession, "strong-components")
-    store = RoundStore(graph.edges.sparkSession, "strong-components", base, {}, {"edges": {"size": F.lit(True)}})
+    store = RoundStore(graph.edges.sparkSession, "strong-components", base, {}, {"edges": {"size": F.lit(True)}},
+                       graph.edges.select("src", "dst") if state_dir else None)
     n = store.last_round("edges")
     if n is None:
         n = 0

@@ -51,7 +51,7 @@ def pagerank(graph: Graph, tol: float, reset: float = RESET, state_dir: str | No
         raise ValueError("tol must be positive")
     spark = graph.edges.sparkSession
     store = RoundStore(spark, "pagerank", state_dir, {"tol": tol, "reset": reset},
-                       {"delta": {"active": F.col("delta") > tol}})
+                       {"delta": {"active": F.col("delta") > tol}}, graph.edges)
     damping = 1.0 - reset
     shares = edge_shares(graph.edges).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
     try:

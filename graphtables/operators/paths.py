@@ -1,29 +1,25 @@
 """Path operators: least-cost routes, hop distances, longest paths in DAGs, reachability.
 
 All are frontier loops: a round joins only the vertices that changed in the last round to the
-edge table (cached, hash-partitioned on ``src``), reduces the candidates per destination with
+edge table (cached by ``src``, much-linked vertices dealt over several partitions), reduces the candidates per destination with
 a partial aggregate, and commits the round's table to the durable round store.  A stopped
 job resumes from its last committed round.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..graph import Graph
 from .rounds import RoundStore
+from .spread import SpreadEdges
 
 
 class CycleError(RuntimeError):
     """The operator needs an acyclic graph and found a cycle."""
 
 
-def _cached_edges(edges: DataFrame, cols: list[str]) -> DataFrame:
-    return edges.select(*cols).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
-
-
 # --- least-cost paths ---------------------------------------------------------------------
 
 def shortest_paths(graph: Graph, source: int, weight: Column | str = "weight", with_routes: bool = True,
@@ -42,10 +38,10 @@ def shortest_paths(graph: Graph, source: int, weight: Column | str = "weight", w
     spark = graph.edges.sparkSession
     w = F.col(weight) if isinstance(weight, str) else weight
     edges = graph.edges.select("src", "dst", w.cast("double").alias("w")).where(F.col("w").isNotNull())
-    edges = edges.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    edges = SpreadEdges(edges)
     store = RoundStore(spark, "shortest-paths", state_dir,
                        {"source": source, "routes": with_routes, "weight": str(weight)},
-                       {"best": {"changed": F.col("changed")}})
+                       {"best": {"changed": F.col("changed")}}, graph.edges)
     path_cols = ["distance", "hops"] + (["route"] if with_routes else [])
     try:
         r = store.last_round("best")
@@ -66,7 +62,7 @@ def shortest_paths(graph: Graph, source: int, weight: Column | str = "weight", w
             cand_cols = [(F.col("distance") + F.col("w")).alias("distance"), (F.col("hops") + 1).alias("hops")]
             if with_routes:
                 cand_cols.append(F.array_append(F.col("route"), F.col("dst")).alias("route"))
-            cand = frontier.join(edges, "src").select(F.col("dst").alias("id"), F.struct(*cand_cols).alias("c"))
+            cand = edges.leaving(frontier).select(F.col("dst").alias("id"), F.struct(*cand_cols).alias("c"))
             cand = cand.groupBy("id").agg(F.min("c").alias("c"))
             old = best.select("id", F.struct(*path_cols).alias("b"))
             merged = old.join(cand, "id", "full_outer")
@@ -77,7 +73,7 @@ def shortest_paths(graph: Graph, source: int, weight: Column | str = "weight", w
             r += 1
             changed = store.commit(r, "best", nxt)["changed"]
     finally:
-        edges.unpersist()
+        edges.close()
     cols = ["distance"] + (["route"] if with_routes else [])
     ids = graph.vertices.select("id")
     last = store.last_round("best")
@@ -109,9 +105,9 @@ def hop_distances(graph: Graph, source: int, state_dir: str | None = None) -> Da
     level reached.  Each round writes only its new level.
     """
     spark = graph.edges.sparkSession
-    edges = _cached_edges(graph.edges.select("src", "dst").distinct(), ["src", "dst"])
+    edges = SpreadEdges(graph.edges.select("src", "dst").distinct())
     store = RoundStore(spark, "hop-distances", state_dir, {"source": source},
-                       {"level": {"size": F.lit(True)}})
+                       {"level": {"size": F.lit(True)}}, graph.edges)
     try:
         r = store.last_round("level")
         if r is None:
@@ -122,11 +118,11 @@ def hop_distances(graph: Graph, source: int, state_dir: str | None = None) -> Da
         while size > 0:
             frontier = store.read("level", r).withColumnRenamed("id", "src")
             seen = store.read_all("level").select("id")
-            nxt = frontier.join(edges, "src").select(F.col("dst").alias("id")).distinct().join(seen, "id", "left_anti")
+            nxt = edges.leaving(frontier).select(F.col("dst").alias("id")).distinct().join(seen, "id", "left_anti")
             r += 1
             size = store.commit(r, "level", nxt)["size"]
     finally:
-        edges.unpersist()
+        edges.close()
     ids = graph.vertices.select("id")
     levels = store.read_all_or_none("level")
     if levels is None:
@@ -153,9 +149,9 @@ def longest_paths(graph: Graph, weight: Column | str | None = "weight", state_di
     spark = graph.edges.sparkSession
     cost = F.lit(1).cast("bigint") if weight is None else (
         F.lit(1) + (F.col(weight) if isinstance(weight, str) else weight)).cast("bigint")
-    edges = _cached_edges(graph.edges.select("src", "dst", cost.alias("cost")), ["src", "dst", "cost"])
+    edges = SpreadEdges(graph.edges.select("src", "dst", cost.alias("cost")))
     store = RoundStore(spark, "longest-paths", state_dir, {"weight": str(weight)},
-                       {"paths": {"size": F.lit(True)}})
+                       {"paths": {"size": F.lit(True)}}, graph.edges)
     try:
         r = store.last_round("paths")
         if r is None:
@@ -169,7 +165,7 @@ def longest_paths(graph: Graph, weight: Column | str | None = "weight", state_di
             if previous is not None and size == previous:
                 raise CycleError("the graph has a cycle: paths of every length keep arriving")
             frontier = store.read("paths", r).withColumnRenamed("id", "src")
-            ext = frontier.join(edges, "src").select(
+            ext = edges.leaving(frontier).select(
                 F.col("dst").alias("id"),
                 F.struct((F.col("distance") + F.col("cost")).alias("distance"), (-F.col("origin")).alias("neg_origin")).alias("w"),
                 F.col("hop_origin"))
@@ -178,7 +174,7 @@ def longest_paths(graph: Graph, weight: Column | str | None = "weight", state_di
             r += 1
             previous, size = size, store.commit(r, "paths", nxt)["size"]
     finally:
-        edges.unpersist()
+        edges.close()
     rounds = store.read_all_or_none("paths")
     if rounds is None:
         return graph.vertices.select("id").where(F.lit(False)).select(
@@ -202,24 +198,24 @@ def descendant_counts(edges: DataFrame, state_dir: str | None = None) -> DataFra
     whose two ends coincide proves a cycle and raises :class:`CycleError`.
     """
     spark = edges.sparkSession
-    e = _cached_edges(edges.select("src", "dst").distinct(), ["src", "dst"])
+    e = SpreadEdges(edges.select("src", "dst").distinct())
     store = RoundStore(spark, "descendants", state_dir, {},
-                       {"pairs": {"size": F.lit(True), "loops": F.col("anc") == F.col("desc")}})
+                       {"pairs": {"size": F.lit(True), "loops": F.col("anc") == F.col("desc")}}, edges)
     try:
         r = store.last_round("pairs")
         if r is None:
-            r, stats = 1, store.commit(1, "pairs", e.select(F.col("src").alias("anc"), F.col("dst").alias("desc")))
+            r, stats = 1, store.commit(1, "pairs", e.edges.select(F.col("src").alias("anc"), F.col("dst").alias("desc")))
         else:
             stats = store.stats("pairs", r)
         while stats["size"] > 0:
             if stats["loops"]:
                 raise CycleError("the graph has a cycle: a vertex descends from itself")
             pairs = store.read("pairs", r).withColumnRenamed("desc", "src")
-            nxt = pairs.join(e, "src").select("anc", F.col("dst").alias("desc")).distinct()
+            nxt = e.leaving(pairs).select("anc", F.col("dst").alias("desc")).distinct()
             r += 1
             stats = store.commit(r, "pairs", nxt)
     finally:
-        e.unpersist()
+        e.close()
     allp = store.read_all_or_none("pairs")
     if allp is None:
         return edges.sparkSession.createDataFrame([], "id bigint, descendants bigint, depth bigint")
