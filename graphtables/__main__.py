@@ -14,11 +14,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import (events, follow_graph, invites, labeled, learning, neighbourhood, part_sequence, paths,
+from .plans import (cohesion, events, follow_graph, invites, labeled, learning, neighbourhood, part_sequence, paths,
                     ranking, streams, text_exports)
 
 JOB_MODULES = [follow_graph, ranking, paths, invites, text_exports, events, labeled, part_sequence,
-               neighbourhood, streams, learning]
+               neighbourhood, cohesion, streams, learning]
 
 
 def find_job(name: str):

@@ -71,20 +71,21 @@ def max_degree(graph: Graph) -> DataFrame:
 
 def aggregate_messages(graph: Graph, message: Column, merge, to: str = "dst",
                        vertex_columns: list[str] | None = None, name: str = "msg",
-                       keep_nulls: bool = False) -> DataFrame:
+                       keep_nulls: bool = False, ends: tuple[str, ...] = ("src", "dst")) -> DataFrame:
     """Send ``message`` along every edge to its ``to`` end and merge per recipient.
 
     ``message`` may use ``src_*``, ``dst_*`` and edge columns.  ``merge`` is an aggregate
     function taking the message column (``F.sum``, ``F.max``, ...), or a dict of result name
     to such functions for several merges at once.  A null message sends nothing unless
     ``keep_nulls`` is set (then merges such as a row count see every edge).  Only the vertex
-    attributes named in ``vertex_columns`` are joined to the edges.  Vertices that receive
+    attributes named in ``vertex_columns`` are joined to the edges, and only those of the
+    ``ends`` that the message uses.  Vertices that receive
     nothing have no row.  Merges run as partial aggregates, so a vertex receiving a large
     share of all messages is pre-reduced on every map task.
     """
     from .structure import triplets
 
-    t = triplets(graph, vertex_columns or [])
+    t = triplets(graph, vertex_columns or [], ends=ends)
     msgs = t.select(F.col(to).alias("id"), message.alias(name))
     if not keep_nulls:
         msgs = msgs.where(F.col(name).isNotNull())

@@ -51,21 +51,20 @@ def subgraph(graph: Graph, vertex_predicate: Column | None = None,
 
 
 def triplets(graph: Graph, vertex_columns: list[str] | None = None,
-             edge_columns: list[str] | None = None) -> DataFrame:
+             edge_columns: list[str] | None = None, ends: tuple[str, ...] = ("src", "dst")) -> DataFrame:
     """One row per edge with both endpoints' attributes, as ``src_<attr>`` and ``dst_<attr>``.
 
-    Only the requested vertex attributes are joined, so the scan reads no other column.  The
+    With one of the ``ends`` only that endpoint is joined.  Only the requested vertex attributes are joined, so the scan reads no other column.  The
     edge table is the streamed side of both left joins; a celebrity id that dominates ``dst``
     is split by adaptive execution's skew-join handling rather than landing in one task.
     """
     vcols = vertex_columns if vertex_columns is not None else [c for c in graph.vertices.columns if c != "id"]
     ecols = edge_columns if edge_columns is not None else [c for c in graph.edges.columns if c not in ("src", "dst")]
     v = graph.vertices.select("id", *vcols)
-    src_side = v.select(F.col("id").alias("src"), *[F.col(c).alias(f"src_{c}") for c in vcols])
-    dst_side = v.select(F.col("id").alias("dst"), *[F.col(c).alias(f"dst_{c}") for c in vcols])
     e = graph.edges.select("src", "dst", *ecols)
-    return e.join(src_side, "src", "left").join(dst_side, "dst", "left").select(
-        "src", "dst", *ecols, *[f"src_{c}" for c in vcols], *[f"dst_{c}" for c in vcols])
+    for end in ends:
+        e = e.join(v.select(F.col("id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in vcols]), end, "left")
+    return e.select("src", "dst", *ecols, *[f"{end}_{c}" for end in ends for c in vcols])
 
 
 def filter_triplets(graph: Graph, predicate: Column, vertex_columns: list[str] | None = None,

@@ -222,7 +222,7 @@ def mean_follower_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per followed user: incoming edge rows and the mean age sent along them."""
     g = follow_graph(spark, data_dir, ["age"])
     return deg.aggregate_messages(g, F.col("src_age"), {"edges": lambda m: F.count(F.lit(1)), "mean_age": F.avg},
-                                  vertex_columns=["age"], keep_nulls=True)
+                                  vertex_columns=["age"], keep_nulls=True, ends=("src",))
 
 
 INCOMING_WEIGHT_TOTALS_SQL = """SELECT dst AS id, count(*) AS edges, sum(weight) AS total_weight,

@@ -53,9 +53,8 @@ def distances_by_vertex_program(graph, source: int, weight: str = "weight", max_
                                 state_dir: str | None = None) -> DataFrame:
     """Least-cost distances as a vertex program: ``(id, distance)``, null when unreachable.
 
-    The state is the best distance so far; an edge sends ``src + weight`` only when that
-    beats the destination's distance; messages merge by ``min``.  Edges with a null weight
-    never send.  The round cap defaults to a bound no correct run reaches without a
+    The state is the best distance so far; an edge sends ``src + weight``, messages merge by ``min``, and a
+    vertex takes only what beats its own distance.  Edges with a null weight never send.  The round cap defaults to a bound no correct run reaches without a
     negative cycle (the number of vertices).
     """
     inf = F.lit(float("inf"))
@@ -65,8 +64,9 @@ def distances_by_vertex_program(graph, source: int, weight: str = "weight", max_
         graph,
         init={"dist": F.when(F.col("id") == F.lit(source), F.lit(0.0)).otherwise(inf)},
         initial_message=inf,
-        send=F.when(cand < F.col("dst_dist"), cand),
+        send=cand,
         merge=F.min,
+        accept=F.col("msg") < F.col("dist"),
         update={"dist": F.least(F.col("dist"), F.col("msg"))},
         max_rounds=cap,
         edge_columns=[weight],
@@ -96,13 +96,13 @@ def weakly_connected_components(spark: SparkSession, data_dir: str, state_dir: s
     return connected_components(follow_graph(spark, data_dir, []), state_dir)
 
 
-def oldest_upstream_age(spark: SparkSession, data_dir: str, max_rounds: int = 30,
+def oldest_upstream_age(spark: SparkSession, data_dir: str, max_rounds: int | None = None,
                         state_dir: str | None = None) -> DataFrame:
     """A user-supplied vertex program: the greatest age among the user and everyone who
-    reaches the user along follow chains, found within ``max_rounds`` rounds.
+    reaches the user along follow chains.
 
     Ages outside 0..119 are treated as unknown.  The state starts at the user's own age; an
-    edge sends the follower's value when it beats the followed user's, merged by ``max``.
+    edge sends the follower's value, merged by ``max``, and the followed user takes it if it beats its own.
     Returns ``(id, age, oldest_upstream_age)``.
     """
     g = follow_graph(spark, data_dir, ["age"])
@@ -110,8 +110,8 @@ def oldest_upstream_age(spark: SparkSession, data_dir: str, max_rounds: int = 30
     state = pregel(
         g,
         init={"age": F.col("age"), "best": clean_age},
-        send=F.when(F.col("src_best").isNotNull() & (F.col("dst_best").isNull() | (F.col("src_best") > F.col("dst_best"))),
-                    F.col("src_best")),
+        send=F.col("src_best"),
+        accept=F.col("best").isNull() | (F.col("msg") > F.col("best")),
         merge=F.max,
         update={"best": F.greatest(F.col("best"), F.col("msg"))},
         max_rounds=max_rounds,

@@ -13,6 +13,7 @@ from graphtables.operators.components import connected_components, strongly_conn
 from graphtables.operators.similarity import similar_by_followers
 from graphtables.operators.spread import SpreadEdges
 from graphtables.plans import cohesion as plans
+from graphtables.plans import follow_graph
 
 from . import brute_force as bf
 from .compare import assert_same
@@ -105,3 +106,8 @@ def test_a_celebrity_is_compared_with_few(spark):
     edges = [(u, 0) for u in range(100, 400)] + [(u, a) for u in range(100, 110) for a in range(1, 8)] + [(1, 1)]
     got = similar_by_followers(graph(spark, [], edges), 2).where("id < 3").orderBy("id", "position").collect()
     assert [(r.id, r.similar_id, r.shared_followers) for r in got] == [(0, 1, 10), (0, 2, 10), (1, 2, 10), (1, 3, 10), (2, 1, 10), (2, 3, 10)]
+
+
+def test_follower_ages_need_no_join_on_the_followed(spark, small_dir):
+    plan = follow_graph.mean_follower_age(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 1
