@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import utc_date
 from ..graph import Graph
 from ..operators.paths import descendant_counts, longest_paths
 from ..operators.ranking import with_position
-from ..sources.tables import read_table
+from ..sources.tables import INVITES_COLUMNS, read_table
 
 
 def load_invites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +76,16 @@ def invite_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     invitees = rows.select(ch, "invitee_id").distinct().groupBy("channel").agg(F.count(F.lit(1)).alias("invitees"))
     return totals.join(inviters, "channel").join(invitees, "channel").select(
         "channel", "invites", "inviters", "invitees", "reward_points")
+
+
+INVITE_REWARDS_BY_MONTH_SQL = """WITH d AS (SELECT DISTINCT inviter_id, invitee_id, reward_points, channel, invited_at FROM invites)
+SELECT CAST(date_trunc('month', invited_at) AS DATE) AS month, lower(trim(channel)) AS channel, count(*) AS invites,
+       sum(reward_points) AS reward_points
+FROM d GROUP BY 1, 2"""
+
+
+def invite_rewards_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invites and reward points for each month (UTC) and channel; exact repeated rows count once."""
+    rows = read_table(spark, data_dir, "invites", INVITES_COLUMNS).distinct()
+    return rows.groupBy(F.trunc(utc_date("invited_at"), "month").alias("month"), F.lower(F.trim("channel")).alias("channel")).agg(
+        F.count("*").alias("invites"), F.sum("reward_points").alias("reward_points"))

@@ -7,7 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from graphtables.plans import events, text_exports
+from graphtables.plans import events, invites, text_exports
 from graphtables.sources import follow_events as fe
 from graphtables.sources import text_lists
 from graphtables.sources.committed import CommittedTables
@@ -25,7 +25,8 @@ def written(folder):
 
 @pytest.mark.parametrize("job, sql", [
     (events.follow_history, events.FOLLOW_HISTORY_SQL), (events.weekly_follow_churn, events.WEEKLY_FOLLOW_CHURN_SQL),
-    (events.signup_cohort_activity, events.SIGNUP_COHORT_ACTIVITY_SQL), (text_exports.load_text_exports, text_exports.LOAD_TEXT_EXPORTS_SQL)])
+    (events.signup_cohort_activity, events.SIGNUP_COHORT_ACTIVITY_SQL), (invites.invite_rewards_by_month, invites.INVITE_REWARDS_BY_MONTH_SQL),
+    (text_exports.load_text_exports, text_exports.LOAD_TEXT_EXPORTS_SQL)])
 def test_against_sql(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
 
