@@ -114,3 +114,19 @@ def test_languages(spark, mid_dir, vocabulary):
     chances = language_id.learn(spark.createDataFrame([("the house", "en"), ("das haus", "de")], "text string, lang string"), ["the", "das"])
     assert [r.lang_pred == "und" for r in language_id.identify(odd, chances).orderBy("doc_id").collect()] == [True, True, False]
     assert language_id.with_known_language(odd, chances, least_score=0.0).count() == 3
+
+
+def test_deep_pages_and_long_tables():
+    """Thousands of nested elements or table rows; the pages are made up for the test."""
+    def extracted(page, other):
+        return main_text.text_of(main_text.content_root(main_text.parse(page), [main_text.parse(other)]))
+
+    def deep(story):
+        return f"<nav>Menu</nav>{'<div>' * 5000}{story}{'</div>' * 5000}<footer>Foot</footer>"
+
+    def table(word, rows):
+        cells = "".join(f"<tr><td>{word}{i}</td></tr>" for i in range(rows))
+        return f"<nav>Menu</nav><article><table>{cells}</table></article><footer>Foot</footer>"
+
+    assert extracted(deep("Story one"), deep("Story two")) == "Story one"
+    assert extracted(table("a", 10000), table("b", 9000)) == "\n\n".join(f"a{i}" for i in range(10000))
