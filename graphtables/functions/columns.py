@@ -51,3 +51,9 @@ def text_or_empty(col: Column | str) -> Column:
 def utc_date(timestamp: Column | str) -> Column:
     """The calendar day in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / 86_400_000_000).cast("int"))
+
+
+def utc_hour(timestamp: Column | str) -> Column:
+    """The start of the hour in UTC, also where the session's time zone is half an hour off."""
+    micros = F.unix_micros(timestamp)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))

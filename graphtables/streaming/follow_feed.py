@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import utc_hour
 from ..session import new_state_dir
 from ..sources.follow_events import deciding_events, first_deliveries, follow_edges, invalid_events, valid_rows
 
@@ -72,9 +73,9 @@ def follower_counts(spark: SparkSession, job_dir: str) -> DataFrame:
 
 
 def hourly_activity(spark: SparkSession, job_dir: str) -> DataFrame:
-    """``(window_start, action, events, users)`` per hour of event time."""
+    """``(window_start, action, events, users)`` per UTC hour of event time."""
     per_user = accepted_events(spark, job_dir).groupBy(
-        F.date_trunc("hour", "event_time").alias("window_start"), "action", "src").agg(F.count("*").alias("n"))
+        utc_hour("event_time").alias("window_start"), "action", "src").agg(F.count("*").alias("n"))
     return per_user.groupBy("window_start", "action").agg(F.sum("n").alias("events"), F.count("*").alias("users"))
 
 

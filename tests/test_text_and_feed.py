@@ -107,3 +107,15 @@ def test_integer_text_allows_no_line_end(spark):
 
     df = spark.createDataFrame([("12",), ("12\r",), ("12\n",)], "t string")
     assert [r[0] for r in df.select(is_bigint_text(F.col("t"))).collect()] == [True, False, False]
+
+
+def test_hours_are_cut_in_utc(spark):
+    from graphtables.functions.columns import utc_hour
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        micros = spark.range(1).select(F.unix_micros(utc_hour(F.timestamp_micros(F.lit(7_300_000_000))))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert micros == 7_200_000_000
