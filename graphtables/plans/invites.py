@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import utc_date
+from ..functions.columns import normalise_action, utc_date
 from ..graph import Graph
 from ..operators.paths import descendant_counts, longest_paths
 from ..operators.ranking import with_position
@@ -89,3 +89,32 @@ def invite_rewards_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "invites", INVITES_COLUMNS).distinct()
     return rows.groupBy(F.trunc(utc_date("invited_at"), "month").alias("month"), F.lower(F.trim("channel")).alias("channel")).agg(
         F.count("*").alias("invites"), F.sum("reward_points").alias("reward_points"))
+
+
+SIGNUP_INVITE_ATTRIBUTION_SQL = """WITH u AS (SELECT user_id AS id, min(joined_at) AS joined_at FROM people
+    WHERE joined_at IS NOT NULL GROUP BY user_id),
+i AS (SELECT id, joined_at, inviter_id, lower(trim(channel)) AS channel, reward_points, invited_at,
+             row_number() OVER (PARTITION BY id ORDER BY invited_at DESC, inviter_id NULLS FIRST, lower(trim(channel)) NULLS FIRST,
+                                reward_points NULLS FIRST) AS rn
+      FROM u JOIN invites ON invitee_id = id AND invited_at <= joined_at)
+SELECT id, joined_at, inviter_id, channel, reward_points, invited_at,
+       (SELECT min(event_time) FROM follow_events e
+        WHERE e.src = i.id AND lower(trim(action)) = 'follow' AND event_time >= joined_at) AS first_follow_at
+FROM i WHERE rn = 1"""
+
+
+def signup_invite_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last invitation before each user's sign-up, and when the user first followed someone after it."""
+    people = read_table(spark, data_dir, "people", ["user_id", "joined_at"])
+    signups = people.where("joined_at is not null").groupBy(F.col("user_id").alias("id")).agg(F.min("joined_at").alias("joined_at"))
+    invites = read_table(spark, data_dir, "invites", INVITES_COLUMNS).withColumnRenamed("invitee_id", "id")
+    # The smallest of these structs is the latest invitation; a null sorts before every value.
+    candidate = F.struct((-F.unix_micros("invited_at")).alias("latest"), "inviter_id", F.lower(F.trim("channel")).alias("channel"),
+                         "reward_points", "invited_at")
+    credited = (invites.join(signups, "id").where("invited_at <= joined_at").groupBy("id", "joined_at")
+                .agg(F.min(candidate).alias("i")).select("id", "joined_at", "i.inviter_id", "i.channel", "i.reward_points", "i.invited_at"))
+    follows = (read_table(spark, data_dir, "follow_events", ["src", "action", "event_time"])
+               .where(normalise_action("action") == "follow").select(F.col("src").alias("id"), "event_time"))
+    first = (follows.join(signups, "id").where("event_time >= joined_at").groupBy("id")
+             .agg(F.min("event_time").alias("first_follow_at")))
+    return credited.join(first, "id", "left")
