@@ -165,3 +165,20 @@ def test_linked_classes(spark):
     lambda docs: decontamination.leaked_items(docs, docs.selectExpr("doc_id as item_id", "text"))])
 def test_empty_table(spark, run):
     assert run(table(spark, [])).collect() == []
+
+
+def test_long_lines_that_differ_in_some_words(spark):
+    """Lines of 50 to 200 words, some with about a tenth of their words replaced (similarity around 0.8)."""
+    draw = random.Random(11)
+    lines = []
+    for _ in range(25):
+        own = [f"w{draw.randrange(900)}" for _ in range(draw.randrange(50, 200))]
+        lines.append(own)
+        for share in (0.05, 0.1, 0.12):
+            lines.append([f"w{draw.randrange(900)}" if draw.random() < share else word for word in own])
+    draw.shuffle(lines)
+    sets = [frozenset(line) for line in lines]
+    repeated = {i for i, own in enumerate(sets) if any(len(own & other) >= 0.8 * len(own | other) for other in sets[:i])}
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id bigint, text string")
+    got = {row.doc_id for row in line_dedup.without_repeated_lines(docs).where("text = ''").collect()}
+    assert got == repeated and 20 < len(repeated) < 75
