@@ -2,7 +2,7 @@
 
 Every grouping here is keyed by a pair of ids (or de-duplicated on a pair before it is
 counted per user), so even an account that takes part in a third of all edges is spread
-over all tasks; the two-hop joins rely on adaptive execution to split a hot middle vertex.
+over all tasks; two-hop pairs come from :mod:`.two_steps`, in tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..graph import Graph
+from ..session import keep
+from .two_steps import pairs_through
 
 
 def distinct_links(graph: Graph, self_loops: bool = True) -> DataFrame:
@@ -36,10 +38,10 @@ def mutual_pairs(graph: Graph) -> DataFrame:
 
 def two_hop_sources(graph: Graph) -> DataFrame:
     """Distinct ``(id, w)``: ``w`` reaches ``id`` in exactly two follow steps, ``w != id``."""
-    links = distinct_links(graph)
-    first = links.select(F.col("src").alias("w"), F.col("dst").alias("u"))
-    second = links.select(F.col("src").alias("u"), F.col("dst").alias("id"))
-    return first.join(second, "u").where(F.col("w") != F.col("id")).select("id", "w").distinct()
+    links = keep(distinct_links(graph), "links")
+    return pairs_through(links.select(F.col("dst").alias("id"), F.col("src").alias("via")),
+                         links.select(F.col("dst").alias("via"), F.col("src").alias("to")),
+                         wanted=lambda id, to: to != id).select("id", F.col("to").alias("w"))
 
 
 def two_hop_follower_counts(graph: Graph) -> DataFrame:
