@@ -7,11 +7,12 @@ over all tasks; two-hop pairs come from :mod:`.two_steps`, in tasks of bounded s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..graph import Graph
 from ..session import keep
+from .ranking import top_k_per_group
 from .two_steps import pairs_through
 
 
@@ -58,13 +59,9 @@ def friend_of_friend_suggestions(graph: Graph, k: int = 5) -> DataFrame:
     each map task before the shuffle (Spark plans ``row_number() <= k`` as a window group
     limit on both sides of the exchange).
     """
-    links = distinct_links(graph, self_loops=False)
-    first = links.select(F.col("src").alias("user_id"), F.col("dst").alias("v"))
-    second = links.select(F.col("src").alias("v"), F.col("dst").alias("candidate"))
-    paths = first.join(second, "v").where(F.col("candidate") != F.col("user_id"))
-    scored = paths.groupBy("user_id", "candidate").agg(F.count(F.lit(1)).alias("score"))
-    fresh = scored.join(links.select(F.col("src").alias("user_id"), F.col("dst").alias("candidate")),
-                        ["user_id", "candidate"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("candidate"))
-    ranked = fresh.withColumn("position", F.row_number().over(w).cast("bigint")).where(F.col("position") <= k)
-    return ranked.select("user_id", "position", "candidate", "score")
+    links = keep(distinct_links(graph, self_loops=False), "links")
+    followed = links.select(F.col("src").alias("id"), F.col("dst").alias("to"))
+    pairs = pairs_through(followed.withColumnRenamed("to", "via"), followed.withColumnRenamed("id", "via"),
+                          {"followed": followed}, lambda id, to: to != id)
+    fresh = pairs.where("not followed").select(F.col("id").alias("user_id"), F.col("to").alias("candidate"), F.col("paths").alias("score"))
+    return top_k_per_group(fresh, "user_id", [F.desc("score"), F.asc("candidate")], k).select("user_id", "position", "candidate", "score")
