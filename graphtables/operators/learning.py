@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..graph import Graph
+from ..session import keep
+from .two_steps import pairs_through
 
 SEED = 42
 
@@ -120,29 +122,32 @@ def predict_missing_sex(graph: Graph, holdout: float = 0.2) -> tuple[DataFrame,
 LINK_FEATURES = ["common", "log_common", "log_candidate_followers", "log_user_following", "follows_back"]
 
 
-def link_features(links: DataFrame) -> DataFrame:
+def link_features(links: DataFrame, hidden: DataFrame | None = None) -> DataFrame:
     """Candidate pairs ``(user_id, candidate)`` two steps apart and not linked, with features.
 
     ``links`` holds distinct ``(src, dst)`` pairs without self-loops.  Features: number of
     common intermediaries, the candidate's follower count, the user's following count and
-    whether the candidate already follows the user.
+    whether the candidate already follows the user.  ``label`` is 1 for the pairs of ``hidden``.
     """
-    first = links.select(F.col("src").alias("user_id"), F.col("dst").alias("v"))
-    second = links.select(F.col("src").alias("v"), F.col("dst").alias("candidate"))
-    cands = (first.join(second, "v").where(F.col("candidate") != F.col("user_id"))
-             .groupBy("user_id", "candidate").agg(F.count(F.lit(1)).alias("common")))
-    cands = cands.join(links.select(F.col("src").alias("user_id"), F.col("dst").alias("candidate")),
-                       ["user_id", "candidate"], "left_anti")
-    indeg = links.groupBy(F.col("dst").alias("candidate")).agg(F.count(F.lit(1)).alias("cand_in"))
-    outdeg = links.groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).alias("user_out"))
-    back = links.select(F.col("dst").alias("user_id"), F.col("src").alias("candidate"), F.lit(1.0).alias("follows_back"))
-    f = (cands.join(indeg, "candidate", "left").join(outdeg, "user_id", "left").join(back, ["user_id", "candidate"], "left")
-         .na.fill(0, ["cand_in", "user_out", "follows_back"]))
-    return f.select("user_id", "candidate", F.col("common").cast("double").alias("common"),
-                    F.log1p(F.col("common").cast("double")).alias("log_common"),
-                    F.log1p(F.col("cand_in").cast("double")).alias("log_candidate_followers"),
-                    F.log1p(F.col("user_out").cast("double")).alias("log_user_following"),
-                    F.col("follows_back").cast("double").alias("follows_back"))
+    following = links.groupBy(F.col("src").alias("a")).agg(F.count(F.lit(1)).alias("user_out"))
+    followers = links.groupBy(F.col("dst").alias("b")).agg(F.count(F.lit(1)).alias("cand_in"))
+
+    def ends(a: str, b: str, of: DataFrame = links) -> DataFrame:
+        """Pairs of a user and a candidate that carry what the features need of both."""
+        pairs = of.select(F.col(a).alias("a"), F.col(b).alias("b")).join(following, "a").join(followers, "b")
+        return pairs.select(F.struct("a", "user_out").alias("id"), F.struct("b", "cand_in").alias("to"))
+
+    followed = keep(ends("src", "dst"), "followed")
+    pairs = pairs_through(
+        followed.select("id", F.col("to.b").alias("via")), followed.select(F.col("id.a").alias("via"), "to"),
+        {"followed": followed, "back": ends("dst", "src"), "label": ends("src", "dst", links.where("false") if hidden is None else hidden)},
+        lambda id, to: id["a"] != to["b"])
+    return pairs.where("not followed").select(
+        F.col("id.a").alias("user_id"), F.col("to.b").alias("candidate"), F.col("paths").cast("double").alias("common"),
+        F.log1p(F.col("paths").cast("double")).alias("log_common"),
+        F.log1p(F.col("to.cand_in").cast("double")).alias("log_candidate_followers"),
+        F.log1p(F.col("id.user_out").cast("double")).alias("log_user_following"),
+        F.col("back").cast("double").alias("follows_back"), F.col("label").cast("double").alias("label"))
 
 
 def follow_link_prediction(graph: Graph, k: int = 10, hidden: float = 0.1) -> tuple[DataFrame, dict]:
@@ -155,19 +160,18 @@ def follow_link_prediction(graph: Graph, k: int = 10, hidden: float = 0.1) -> tu
     """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    links = graph.edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    links = keep(graph.edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct(), "links")
     is_hidden = _holdout(["src", "dst"], hidden)
-    visible, hid = links.where(~is_hidden), links.where(is_hidden)
-    train_feats = link_features(visible).join(
-        hid.select(F.col("src").alias("user_id"), F.col("dst").alias("candidate"), F.lit(1.0).alias("label")),
-        ["user_id", "candidate"], "left").na.fill(0.0, ["label"])
-    assembler = VectorAssembler(inputCols=LINK_FEATURES, outputCol="features")
-    data = assembler.transform(train_feats)
-    test_rows = _holdout(["user_id", "candidate"], 0.2, salt=1)
-    prob = _fit(LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01),
-                data.where(~test_rows), LINK_FEATURES)
-    held_out = train_feats.where(test_rows).select("label", prob.alias("score"))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score").evaluate(held_out)
+    # Millions of candidates share a few thousand sets of features; each set counts once, by its number of candidates.
+    features = keep(
+        link_features(links.where(~is_hidden), links.where(is_hidden))
+        .withColumn("test", _holdout(["user_id", "candidate"], 0.2, salt=1))
+        .groupBy(*LINK_FEATURES, "label", "test").agg(F.count(F.lit(1)).cast("double").alias("weight")), "link-features")
+    data = VectorAssembler(inputCols=LINK_FEATURES, outputCol="features").transform(features)
+    prob = _fit(LogisticRegression(labelCol="label", featuresCol="features", weightCol="weight", maxIter=50, regParam=0.01),
+                data.where("not test"), LINK_FEATURES)
+    held_out = features.where("test").select("label", prob.alias("score"), "weight")
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score", weightCol="weight").evaluate(held_out)
     scored = link_features(links).select("user_id", "candidate", prob.alias("score"),
                                          F.col("common").cast("bigint").alias("common"))
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("candidate"))
