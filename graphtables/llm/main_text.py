@@ -11,11 +11,13 @@ template's or consists of links.
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Generator, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +45,6 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
             "th": {"td", "th"}, "option": {"option"}}
 LISTS = frozenset("ul ol dl table select".split())
 
-WIDE = 40_000  # pairs of children of two elements up to which every alignment is tried
-
 
 class Node:
     __slots__ = ("tag", "parent", "items", "removed", "named", "doubted")
@@ -134,60 +134,6 @@ def parse(html: str) -> Node:
     return builder.root
 
 
-def _matched(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most nodes that can be aligned in order, and the aligned pairs.
-
-    Works through the trees with a stack of its own, since pages may nest thousands of elements.
-    """
-    open_matches, found = [_matching(a, b)], None
-    while open_matches:
-        try:
-            below = open_matches[-1].send(found)
-            open_matches.append(_matching(*below))
-            found = None
-        except StopIteration as done:
-            open_matches.pop()
-            found = done.value
-    return found
-
-
-def _matching(a: Node, b: Node) -> Generator[tuple[Node, Node], tuple, tuple]:
-    """One step of :func:`_matched`: yields pairs of children and is sent what they match."""
-    if a.tag != b.tag:
-        return 0, []
-    lefts, rights = a.elements(), b.elements()
-    pairs, total = [(a, b)], 1
-    if len(lefts) * len(rights) > WIDE:
-        # Long lists, such as tables of data, are aligned from both ends instead of in every way.
-        shorter = min(len(lefts), len(rights))
-        head = shorter // 2
-        for left, right in [*zip(lefts[:head], rights[:head]), *zip(lefts[head - shorter:], rights[head - shorter:])]:
-            size, inner = yield left, right
-            total += size
-            pairs += inner
-        return total, pairs
-    scores = [[0] * (len(rights) + 1) for _ in range(len(lefts) + 1)]
-    below = {}
-    for i, left in enumerate(lefts):
-        row, before = scores[i + 1], scores[i]
-        for j, right in enumerate(rights):
-            size = 0
-            if left.tag == right.tag:
-                below[i, j] = found = (yield left, right) if left.items or right.items else (1, [(left, right)])
-                size = found[0]
-            row[j + 1] = max(before[j + 1], row[j], before[j] + size)
-    i, j = len(lefts), len(rights)
-    while i and j:
-        if (i - 1, j - 1) in below and scores[i][j] == scores[i - 1][j - 1] + below[i - 1, j - 1][0]:
-            i, j = i - 1, j - 1
-            pairs += below[i, j][1]
-        elif scores[i][j] == scores[i - 1][j]:
-            i -= 1
-        else:
-            j -= 1
-    return scores[-1][-1] + 1, pairs
-
-
 def _below(root: Node, skipped: str = "") -> Iterator[Node]:
     """The element and all below it, without those of one tag."""
     stack = [root]
@@ -198,6 +144,113 @@ def _below(root: Node, skipped: str = "") -> Iterator[Node]:
             stack += node.elements()
 
 
+class _Shapes:
+    """Simple tree matching by the shapes of elements: their tag and the shapes of their children.
+
+    Most elements of a host's pages share a few shapes, such as the rows of a table, so the best match is
+    worked out once for each pair of shapes, and lists of any length are aligned in the best way.
+    """
+
+    def __init__(self):
+        self.numbers: dict[tuple, int] = {}
+        self.kinds: list[tuple[str, tuple[int, ...], int]] = []  # tag, shapes of the children, number of elements
+        self.sizes: dict[tuple[int, int], int] = {}
+
+    def of(self, root: Node) -> dict[int, int]:
+        """The shape of every element of a tree, by the element's ``id``."""
+        found = {}
+        for node in reversed(list(_below(root))):
+            key = node.tag, tuple([found[id(child)] for child in node.elements()])
+            if key not in self.numbers:
+                self.numbers[key] = len(self.kinds)
+                self.kinds.append((*key, 1 + sum(self.kinds[child][2] for child in key[1])))
+            found[id(node)] = self.numbers[key]
+        return found
+
+    def _known(self, a: int, b: int) -> int | None:
+        if a == b:
+            return self.kinds[a][2]
+        return self.sizes.get((a, b)) if self.kinds[a][0] == self.kinds[b][0] else 0
+
+    def _table(self, lefts: list[int], rights: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How much each pair of different shapes matches, and the row or column of every child."""
+        rows, columns = ({shape: i for i, shape in enumerate(dict.fromkeys(shapes))} for shapes in (lefts, rights))
+        return (np.array([[self._known(a, b) for b in columns] for a in rows]),
+                np.array([rows[a] for a in lefts]), np.array([columns[b] for b in rights]))
+
+    def match(self, a: int, b: int) -> None:
+        """Find the most elements that can be aligned in order, for two shapes and all below them."""
+        waiting = [(a, b)]
+        while waiting:
+            a, b = waiting[-1]
+            lefts, rights = self.kinds[a][1], self.kinds[b][1]
+            below = [] if self._known(a, b) is not None else [
+                (x, y) for x in set(lefts) for y in set(rights) if self._known(x, y) is None]
+            waiting += below
+            if not below:
+                waiting.pop()
+                if self._known(a, b) is None:
+                    self.sizes[a, b] = 1
+                    if lefts and rights:
+                        table, row_of, column_of = self._table(lefts, rights)
+                        scores = np.zeros(len(rights) + 1, dtype=np.int64)
+                        for row in row_of:
+                            scores = _next_scores(scores, table[row][column_of])
+                        self.sizes[a, b] += int(scores[-1])
+
+    def aligned(self, lefts: list[int], rights: list[int]) -> list[tuple[int, int]]:
+        """The places of the children that the best alignment puts together.
+
+        Only some rows of scores are kept; those between are worked out again on the way back.
+        """
+        if lefts == rights:
+            return [(i, i) for i in range(len(lefts))]
+        if not lefts or not rights:
+            return []
+        table, row_of, column_of = self._table(lefts, rights)
+        step = math.isqrt(len(lefts)) + 1
+        scores = np.zeros(len(rights) + 1, dtype=np.int64)
+        kept, pairs = [scores], []
+        for i, row in enumerate(row_of, 1):
+            scores = _next_scores(scores, table[row][column_of])
+            if i % step == 0:
+                kept.append(scores)
+        i, j = len(lefts), len(rights)
+        while i and j:
+            start = (i - 1) // step * step
+            rows = [kept[start // step]]
+            for row in row_of[start:i]:
+                rows.append(_next_scores(rows[-1], table[row][column_of]))
+            while i > start and j:
+                here, before, size = rows[i - start], rows[i - start - 1], table[row_of[i - 1], column_of[j - 1]]
+                if size and here[j] == before[j - 1] + size:
+                    i, j = i - 1, j - 1
+                    pairs.append((i, j))
+                elif here[j] == before[j]:
+                    i -= 1
+                else:
+                    j -= 1
+        return pairs
+
+
+def _next_scores(before: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The best scores with one more child on the left, for every number of children on the right."""
+    return np.concatenate([before[:1], np.maximum.accumulate(np.maximum(before[1:], before[:-1] + sizes))])
+
+
+def _matched(a: Node, b: Node, shapes: _Shapes) -> list[tuple[Node, Node]]:
+    """The elements of two pages that simple tree matching aligns."""
+    of_a, of_b = shapes.of(a), shapes.of(b)
+    shapes.match(of_a[id(a)], of_b[id(b)])
+    pairs, waiting = [], [(a, b)]
+    while waiting:
+        a, b = waiting.pop()
+        pairs.append((a, b))
+        lefts, rights = a.elements(), b.elements()
+        waiting += [(lefts[i], rights[j]) for i, j in shapes.aligned([of_a[id(n)] for n in lefts], [of_b[id(n)] for n in rights])]
+    return pairs
+
+
 def _drop_doubted(page: Node, constant: list[set[int]]) -> None:
     """Remove doubted parts that are made of links or of the template's text.
 
@@ -219,14 +272,15 @@ def _drop_doubted(page: Node, constant: list[set[int]]) -> None:
         stack += node.elements()
 
 
-def content_root(page: Node, samples: list[Node]) -> Node:
+def content_root(page: Node, samples: list[Node], shapes: _Shapes | None = None) -> Node:
     """The smallest element around all text that differs from the host's template.
 
     A slot inside an ``article`` or ``main`` element stands for that whole element.  A page without
     any slot (the host's only page, or a copy of the samples) is taken by its longest article, else
-    whole.
+    whole.  ``shapes`` keeps what was matched before from page to page.
     """
-    constant = [{id(a) for a, b in _matched(page, sample)[1] if a.own_text() == b.own_text()} for sample in samples]
+    shapes = shapes or _Shapes()
+    constant = [{id(a) for a, b in _matched(page, sample, shapes) if a.own_text() == b.own_text()} for sample in samples]
     _drop_doubted(page, constant)
     slots, articles, stack = [], [], [page]
     while stack:
@@ -288,10 +342,10 @@ def _sample(html: str) -> Node:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
+        found, shapes = [], _Shapes()
         for html, *samples in zip(*(batch.column(name).to_pylist() for name in ("html", "even", "odd"))):
             page = parse(html)
-            found.append(text_of(content_root(page, [_sample(s) for s in samples if s not in (None, html)])))
+            found.append(text_of(content_root(page, [_sample(s) for s in samples if s not in (None, html)], shapes)))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(found, pa.string()), pa.array(map(len, found), pa.int64())],
             ["page_id", "url", "text", "n_chars"])

@@ -130,3 +130,13 @@ def test_deep_pages_and_long_tables():
 
     assert extracted(deep("Story one"), deep("Story two")) == "Story one"
     assert extracted(table("a", 10000), table("b", 9000)) == "\n\n".join(f"a{i}" for i in range(10000))
+
+
+def test_long_lists_are_aligned_like_short_ones():
+    """A page that lacks the first row of the template's list; rows and stories are made up."""
+    def page(story, rows):
+        return f"<ul>{''.join(f'<li>Shop {i}</li>' for i in rows)}</ul><div><p>{story}</p></div>"
+
+    for n in (30, 300):
+        short, full = page("Story one", range(1, n)), page("Story two", range(n))
+        assert main_text.text_of(main_text.content_root(main_text.parse(short), [main_text.parse(full)])) == "Story one", n
