@@ -144,26 +144,24 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "base", "proposed"])
 
 
-def _scored(proposed: DataFrame, fit_rows: int, precision: float) -> DataFrame:
+def _scored(proposed: DataFrame, precision: float) -> DataFrame:
     """Proposals with their ``score`` and whether it reaches the calibrated threshold.
 
-    The trees are fitted on at most ``fit_rows`` proposals, drawn by hash; a fifth of them is held
-    out to find the lowest threshold with the wanted precision.  With only one class to learn from,
-    nothing is selected.
+    The trees are fitted on four fifths of all proposals, chosen by hash; the others are held out to
+    find the lowest threshold with the wanted precision.  With only one class to learn from, nothing
+    is selected.
     """
-    sample = keep(
-        proposed.withColumn("draw", F.xxhash64("row_id", "start", "end")).orderBy("draw").limit(fit_rows)
-        .select(array_to_vector("features").alias("features"), "label", (F.pmod("draw", F.lit(5)) == 0).alias("held_out")),
-        "personal-data-sample")
-    classes = {r["label"] for r in sample.where("not held_out").select("label").distinct().collect()}
+    examples = proposed.select(array_to_vector("features").alias("features"), "label",
+                               (F.pmod(F.xxhash64("row_id", "start", "end"), F.lit(5)) == 0).alias("held_out"))
+    classes = {r["label"] for r in examples.where("not held_out").select("label").distinct().collect()}
     if len(classes) < 2:
         return proposed.select("*", F.lit(0.0).alias("score")).where(F.lit(False))
-    model = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=7).fit(sample.where("not held_out"))
+    model = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=7).fit(examples.where("not held_out"))
 
     def score(df: DataFrame) -> DataFrame:
         return model.transform(df).withColumn("score", vector_to_array("probability")[1])
 
-    bins = (score(sample.where("held_out")).groupBy(F.floor(F.col("score") * 50).alias("bin"))
+    bins = (score(examples.where("held_out")).groupBy(F.floor(F.col("score") * 50).alias("bin"))
             .agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("bin")).collect())
     threshold, right, total = 1.0, 0.0, 0
     for row in bins:
@@ -173,8 +171,7 @@ def _scored(proposed: DataFrame, fit_rows: int, precision: float) -> DataFrame:
     return score(proposed.withColumn("features", array_to_vector("features"))).where(F.col("score") >= max(threshold, 0.5))
 
 
-def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  fit_rows: int = 20_000, precision: float = 0.99) -> DataFrame:
+def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", precision: float = 0.99) -> DataFrame:
     """Per document the number of certain spans of each kind and all spans to redact.
 
     ``n_email, n_ip, n_card, n_phone`` count the certain spans, ``base_sha256`` digests them and
@@ -185,7 +182,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     scanned = keep(texts(docs, id_col, text_col).mapInArrow(_scan, SCANNED)
                    .withColumn("row_id", F.monotonically_increasing_id()), "personal-data")
     proposed = scanned.select("row_id", F.inline("proposed"))
-    chosen = _scored(proposed, fit_rows, precision)
+    chosen = _scored(proposed, precision)
     # Spans of one document by falling score; each is taken unless it overlaps one taken before.
     best_first = F.sort_array(F.collect_list(F.struct(
         F.col("score"), (F.col("end") - F.col("start")).alias("size"), "kind", "start", "end")), asc=False)

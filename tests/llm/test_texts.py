@@ -140,3 +140,19 @@ def test_long_lists_are_aligned_like_short_ones():
     for n in (30, 300):
         short, full = page("Story one", range(1, n)), page("Story two", range(n))
         assert main_text.text_of(main_text.content_root(main_text.parse(short), [main_text.parse(full)])) == "Story one", n
+
+
+def test_personal_data_is_learned_from_every_proposal(spark, monkeypatch):
+    """More made-up keys than fit into a sample of usual size."""
+    fitted = []
+
+    class Counting(personal_data.GBTClassifier):
+        def fit(self, rows):
+            fitted.append(rows.count())
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Counting)
+    texts = [" ".join(f"{'token=' if i % 3 else ''}a{doc}x{i:05}bcdefgh" for i in range(1000)) for doc in range(30)]
+    proposals = sum(len(personal_data.proposals(text)) for text in texts)
+    personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert proposals > 25_000 and fitted[0] > 0.78 * proposals
