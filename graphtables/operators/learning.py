@@ -29,7 +29,7 @@ def _holdout(key_cols: list[str], fraction: float, salt: int = 0) -> F.Column:
     return F.pmod(h, F.lit(buckets)) < F.lit(int(fraction * buckets))
 
 
-def _fit(estimator: LogisticRegression, data: DataFrame, features: list[str]) -> F.Column:
+def _fit(estimator: LogisticRegression, data: DataFrame, features: list[str | F.Column]) -> F.Column:
     """Fit a logistic regression and return its probability of the positive class as a Column.
 
     Only the fitted coefficients (one number per feature) come back to the driver; scoring
@@ -39,8 +39,8 @@ def _fit(estimator: LogisticRegression, data: DataFrame, features: list[str]) ->
     model = estimator.fit(data)
     coefs = [float(c) for c in model.coefficients.toArray()]
     margin = F.lit(float(model.intercept))
-    for name, c in zip(features, coefs):
-        margin = margin + F.lit(c) * F.col(name)
+    for feature, c in zip(features, coefs):
+        margin = margin + F.lit(c) * (F.col(feature) if isinstance(feature, str) else feature)
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
@@ -167,9 +167,15 @@ def follow_link_prediction(graph: Graph, k: int = 10, hidden: float = 0.1) -> tu
         link_features(links.where(~is_hidden), links.where(is_hidden))
         .withColumn("test", _holdout(["user_id", "candidate"], 0.2, salt=1))
         .groupBy(*LINK_FEATURES, "label", "test").agg(F.count(F.lit(1)).cast("double").alias("weight")), "link-features")
-    data = VectorAssembler(inputCols=LINK_FEATURES, outputCol="features").transform(features)
-    prob = _fit(LogisticRegression(labelCol="label", featuresCol="features", weightCol="weight", maxIter=50, regParam=0.01),
-                data.where("not test"), LINK_FEATURES)
+    train, weight = features.where("not test"), F.col("weight")
+    # Scaled by the deviation over all candidates; the estimator's own scaling would take a weight for something else.
+    deviations = train.agg(*[F.sqrt((F.sum(weight * F.col(c) ** 2) - F.sum(weight * F.col(c)) ** 2 / F.sum(weight)) / (F.sum(weight) - 1))
+                             for c in LINK_FEATURES]).first()
+    scaled = [F.col(c) / F.lit(deviation or 1.0) for c, deviation in zip(LINK_FEATURES, deviations)]
+    data = VectorAssembler(inputCols=LINK_FEATURES, outputCol="features").transform(
+        train.select("label", "weight", *[x.alias(c) for x, c in zip(scaled, LINK_FEATURES)]))
+    prob = _fit(LogisticRegression(labelCol="label", featuresCol="features", weightCol="weight", maxIter=50, regParam=0.01,
+                                   standardization=False), data, scaled)
     held_out = features.where("test").select("label", prob.alias("score"), "weight")
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score", weightCol="weight").evaluate(held_out)
     scored = link_features(links).select("user_id", "candidate", prob.alias("score"),
