@@ -1,9 +1,7 @@
 """Connected components, ignoring or respecting the direction of edges.
 
-Both rest on one loop: vertices send a label along their edges, a vertex keeps the lowest label
-that reaches it, and only those whose label dropped send again.  A round writes the dropped labels
-alone; every few rounds they are folded into a full table, so looking up the current labels
-reads one full table and a few small ones.  A stopped job goes on from its last written round.
+Both rest on the loop of :mod:`graphtables.operators.labels`, in which every vertex ends up with the
+lowest label that reaches it.
 
 *Weak* components send every vertex's own id both ways.
 
@@ -13,6 +11,7 @@ usually by far the largest.  After that, every vertex left is a pivot at once: e
 pivot, in a random order, that reaches it, and only edges within such a region matter from then on.
 A random order keeps the number of passes near the logarithm of the longest chain of components.
 Vertices that nothing enters or leaves are components of their own and are trimmed before each pass.
+Most edges go in the first pass, so it takes their cached copies to tell regions and what is left.
 """
 
 from __future__ import annotations
@@ -22,44 +21,15 @@ from pyspark.sql import functions as F
 
 from ..graph import Graph
 from ..session import new_state_dir
+from .labels import label_store, lowest_labels
 from .rounds import RoundStore
 from .spread import SpreadEdges
 
-COMPACT_EVERY = 4  # rounds after which dropped labels are folded into a full table
-
-
 def _lowest_labels(edges: DataFrame, seeds: DataFrame, job: str, state_dir: str | None) -> DataFrame:
     """``(id, label)`` for every vertex that a seed reaches: the lowest label of those seeds."""
-    store = RoundStore(edges.sparkSession, job, state_dir, {},
-                       {"drops": {"size": F.lit(True)}, "labels": {"size": F.lit(True)}}, edges)
-    full, r = store.last_round("labels"), store.last_round("drops")
-    if full is None or r is None:
-        full = r = 0
-        store.commit(0, "labels", seeds.select("id", "label"))
-        store.commit(0, "drops", store.read("labels", 0))
-    changed = store.stats("drops", r)["size"]
-    if changed:
-        with SpreadEdges(edges) as spread:
-            while changed:
-                if r - full >= COMPACT_EVERY:
-                    store.commit(r, "labels", _current_labels(store, full, r))
-                    full = r
-                senders = store.read("drops", r).select(F.col("id").alias("src"), "label")
-                offers = spread.leaving(senders).groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer"))
-                known = _current_labels(store, full, r)
-                lowered = offers.join(known, "id", "left").where("label is null or offer < label").select(
-                    "id", F.col("offer").alias("label"))
-                r += 1
-                changed = store.commit(r, "drops", lowered)["size"]
-    return _current_labels(store, full, r)
-
-
-def _current_labels(store: RoundStore, full: int, last: int) -> DataFrame:
-    """Labels after round ``last``: the full table of round ``full``, lowered by later drops."""
-    labels = store.read("labels", full)
-    for r in range(full + 1, last + 1):
-        labels = labels.unionByName(store.read("drops", r))
-    return labels if last == full else labels.groupBy("id").agg(F.min("label").alias("label"))
+    store = label_store(edges, job, state_dir)
+    with SpreadEdges(edges) as spread:
+        return lowest_labels(spread, seeds, store)
 
 
 def connected_components(graph: Graph, state_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..graph import Graph
+from ..session import keep
+from .labels import label_store, lowest_labels
 from .rounds import RoundStore
 from .spread import SpreadEdges
 
@@ -31,61 +33,50 @@ def shortest_paths(graph: Graph, source: int, weight: Column | str = "weight", w
     when unreachable.  Edges with a null weight are ignored.  Among equally cheap routes the
     one with fewest edges wins, then the lexicographically smallest id list.
 
-    Bellman-Ford by frontier: a vertex re-sends only when its best ``(distance, hops,
-    route)`` improved.  Weights may be negative; a negative cycle makes the loop exceed the
-    vertex count, which raises.  The state table holds reached vertices only.
+    Distances come first, by Bellman-Ford with a frontier: a vertex re-sends only when its distance
+    dropped.  Weights may be negative; a negative cycle makes the loop exceed the
+    vertex count, which raises.  Routes are laid afterwards, so each is written once.
     """
-    spark = graph.edges.sparkSession
     w = F.col(weight) if isinstance(weight, str) else weight
     edges = graph.edges.select("src", "dst", w.cast("double").alias("w")).where(F.col("w").isNotNull())
-    edges = SpreadEdges(edges)
-    store = RoundStore(spark, "shortest-paths", state_dir,
-                       {"source": source, "routes": with_routes, "weight": str(weight)},
-                       {"best": {"changed": F.col("changed")}}, graph.edges)
-    path_cols = ["distance", "hops"] + (["route"] if with_routes else [])
-    try:
-        r = store.last_round("best")
-        if r is None:
-            seed = graph.vertices.where(F.col("id") == F.lit(source)).select(
-                "id", F.lit(0.0).alias("distance"), F.lit(0).cast("bigint").alias("hops"))
-            if with_routes:
-                seed = seed.withColumn("route", F.array(F.col("id")))
-            r, changed = 0, store.commit(0, "best", seed.withColumn("changed", F.lit(True)))["changed"]
-        else:
-            changed = store.stats("best", r)["changed"]
-        cap = max_rounds if max_rounds is not None else (graph.vertices.count() if changed else 0)
-        while changed > 0:
-            if r >= cap:
-                raise RuntimeError(f"shortest paths still improving after {cap} rounds: negative cycle")
-            best = store.read("best", r)
-            frontier = best.where("changed").select(F.col("id").alias("src"), *path_cols)
-            cand_cols = [(F.col("distance") + F.col("w")).alias("distance"), (F.col("hops") + 1).alias("hops")]
-            if with_routes:
-                cand_cols.append(F.array_append(F.col("route"), F.col("dst")).alias("route"))
-            cand = edges.leaving(frontier).select(F.col("dst").alias("id"), F.struct(*cand_cols).alias("c"))
-            cand = cand.groupBy("id").agg(F.min("c").alias("c"))
-            old = best.select("id", F.struct(*path_cols).alias("b"))
-            merged = old.join(cand, "id", "full_outer")
-            improved = F.col("c").isNotNull() & (F.col("b").isNull() | (F.col("c") < F.col("b")))
-            pick = F.when(improved, F.col("c")).otherwise(F.col("b"))
-            nxt = merged.select("id", pick.alias("p"), improved.alias("changed")).select(
-                "id", *[F.col("p").getField(c).alias(c) for c in path_cols], "changed")
-            r += 1
-            changed = store.commit(r, "best", nxt)["changed"]
-    finally:
-        edges.close()
-    cols = ["distance"] + (["route"] if with_routes else [])
-    ids = graph.vertices.select("id")
-    last = store.last_round("best")
-    if last is None:
-        out = ids.select("id", F.lit(None).cast("double").alias("distance"))
+    ids = keep(graph.vertices.select("id"), "path-vertices")
+    store = label_store(graph.edges, "shortest-paths", state_dir, {"source": source, "routes": with_routes, "weight": str(weight)},
+                        {"routes": {"size": F.lit(True)}})
+    with SpreadEdges(edges) as spread:
+        seed = ids.where(F.col("id") == F.lit(source)).select("id", F.lit(0.0).alias("label"))
+        found = lowest_labels(spread, seed, store, F.col("label") + F.col("w"), ids.count() if max_rounds is None else max_rounds)
         if with_routes:
-            out = out.withColumn("route", F.lit(None).cast("array<bigint>"))
-    else:
-        out = ids.join(store.read("best", last).select("id", *cols), "id", "left")
-    if with_routes:
-        out = out.withColumn("route", F.coalesce(F.col("route"), F.array().cast("array<bigint>")))
-    return out.select("id", *cols)
+            found = found.join(_laid_routes(spread, found, source, store), "id", "left")
+    out = ids.join(found.withColumnRenamed("label", "distance"), "id", "left")
+    if not with_routes:
+        return out.select("id", "distance")
+    return out.select("id", "distance", F.coalesce("route", F.array().cast("array<bigint>")).alias("route"))
+
+
+def _laid_routes(spread: SpreadEdges, distances: DataFrame, source: int, store: RoundStore) -> DataFrame:
+    """``(id, route)``: of the cheapest routes the one with fewest edges, then the smallest id list.
+
+    Only edges that end a cheapest route are followed, level by level from the source.  The first level
+    that gets to a vertex has the fewest edges, and its smallest list continues a smallest one.
+    """
+    if not store.tables(0) & {"last-edges"}:
+        ends = distances.select(F.col("id").alias("dst"), F.col("label").alias("best"))
+        last = (spread.leaving(distances.withColumnRenamed("id", "src")).select("src", "dst", (F.col("label") + F.col("w")).alias("best"))
+                .join(ends, ["dst", "best"]).select("src", "dst").distinct())
+        store.commit(0, "last-edges", last)
+    r = store.last_round("routes")
+    if r is None:
+        r = 0
+        store.commit(0, "routes", distances.where(F.col("id") == F.lit(source)).select("id", F.array("id").alias("route")))
+    if store.stats("routes", r)["size"]:
+        with SpreadEdges(store.read("last-edges", 0)) as last:
+            while store.stats("routes", r)["size"]:
+                longer = last.leaving(store.read("routes", r).withColumnRenamed("id", "src")).select(
+                    F.col("dst").alias("id"), F.array_append("route", F.col("dst")).alias("route"))
+                seen = store.read_all("routes").select("id")
+                r += 1
+                store.commit(r, "routes", longer.join(seen, "id", "left_anti").groupBy("id").agg(F.min("route").alias("route")))
+    return store.read_all("routes").select("id", "route")
 
 
 def shortest_path_to(graph: Graph, source: int, target: int, weight: Column | str = "weight",

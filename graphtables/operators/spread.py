@@ -1,7 +1,7 @@
 """Edges cached for loops, with the edges of much-linked vertices dealt over several partitions.
 
 A loop sends something along the edges of a few vertices in every round.  Edges stay cached by
-their sending vertex, so only those vertices are shuffled.  An account with a tenth of all edges
+their sending vertex and in its order, so only those vertices are shuffled and sorted.  An account with a tenth of all edges
 would fill one partition and keep one task busy in every round; its edges are dealt into shares
 instead, and it is sent once to each of its shares.
 """
@@ -40,7 +40,7 @@ class SpreadEdges:
             self._keys = ["src", SHARE]
             edges = edges.join(self._hot, "src", "left").withColumn(
                 SHARE, F.pmod(F.xxhash64("dst"), F.coalesce(SHARES, F.lit(1))).cast("int")).drop(SHARES)
-        self.edges = edges.repartition(parts, *self._keys).persist(StorageLevel.MEMORY_AND_DISK)
+        self.edges = edges.repartition(parts, *self._keys).sortWithinPartitions(*self._keys).persist(StorageLevel.MEMORY_AND_DISK)
 
     def leaving(self, senders: DataFrame) -> DataFrame:
         """Every edge of the senders (one row for each ``src``) with the columns of both."""

@@ -8,7 +8,9 @@ from graphtables.operators import degrees as deg
 from graphtables.operators import structure as st
 from graphtables.operators.pagerank import pagerank
 from graphtables.operators.paths import CycleError, descendant_counts, longest_paths, shortest_path_to, shortest_paths
+from graphtables.operators.spread import SpreadEdges
 from graphtables.plans.follow_graph import follower_report_of
+from graphtables.session import new_state_dir
 from graphtables.sources import text_lists as tl
 
 from .fixtures import EDGE_LIST_LINES, NAME_LINES, follower_graph, lines_frame
@@ -100,6 +102,29 @@ def test_route_ties_and_fractional_weights(spark):
     assert as_dict(shortest_paths(Graph.from_edges(e2), 1), "id", "distance")[3] == 1.0
 
 
+def test_cached_edges_are_not_sorted_again(spark):
+    """Only the senders are sorted for a join with the cached edges."""
+    for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+        spark.conf.set(name, "-1")
+    try:
+        with SpreadEdges(spark.range(1000).select((F.col("id") % 100).alias("src"), F.col("id").alias("dst"))) as edges:
+            sent = edges.leaving(spark.range(50).select(F.col("id").alias("src"), F.lit(1).alias("value")))
+            assert len(sent.collect()) == 500
+            plan = sent._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    finally:
+        for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+            spark.conf.unset(name)
+    assert "SortMergeJoin" in plan and plan.count(" Sort [") == 1
+
+
+def test_every_route_is_written_once(spark):
+    """A dearer first route to 3 is followed by two cheaper ones; the rounds must not carry routes along."""
+    e = spark.createDataFrame([(1, 3, 9), (1, 2, 1), (2, 3, 5), (2, 4, 1), (4, 3, 1), (3, 5, 1)], "src bigint, dst bigint, weight int")
+    state = new_state_dir(spark, "routes-once")
+    assert as_dict(shortest_paths(Graph.from_edges(e), 1, state_dir=state), "id", "route")[5] == [1, 2, 4, 3, 5]
+    assert sorted(r.id for r in spark.read.parquet(f"{state}/routes").collect()) == [1, 2, 3, 4, 5]
+
+
 def test_negative_cycle_raises(spark):
     e = spark.createDataFrame([(1, 2, 1), (2, 1, -2)], "src bigint, dst bigint, weight int")
     with pytest.raises(RuntimeError):
