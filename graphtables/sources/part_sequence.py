@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..graph import Graph
+from ..session import keep
 
 
 def part_vertices(part: DataFrame) -> DataFrame:
@@ -57,7 +58,8 @@ def acyclic_edges(dense: DataFrame, parts: DataFrame) -> DataFrame:
 def part_graph(part: DataFrame, lineitem: DataFrame, kind: str = "dense") -> Graph:
     """The part-sequence graph of the given kind: ``dense``, ``sparse`` or ``dag``.
 
-    Vertices are every part plus any endpoint missing from the part table.
+    Vertices are every part plus any endpoint missing from the part table.  The edges are written
+    once, since a job reads them several times and order lines are costly to join.
     """
     parts = part_vertices(part)
     dense = part_sequence_edges(lineitem)
@@ -69,4 +71,4 @@ def part_graph(part: DataFrame, lineitem: DataFrame, kind: str = "dense") -> Gra
         edges = acyclic_edges(dense, parts)
     else:
         raise ValueError(f"unknown part graph kind {kind!r}")
-    return Graph.from_tables(parts, edges)
+    return Graph.from_tables(parts, keep(edges, "part-sequence"))

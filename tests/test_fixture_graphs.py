@@ -12,6 +12,7 @@ from graphtables.operators.spread import SpreadEdges
 from graphtables.plans.follow_graph import follower_report_of
 from graphtables.session import new_state_dir
 from graphtables.sources import text_lists as tl
+from graphtables.sources.part_sequence import part_graph
 
 from .fixtures import EDGE_LIST_LINES, NAME_LINES, follower_graph, lines_frame
 
@@ -117,6 +118,14 @@ def test_cached_edges_are_not_sorted_again(spark):
     assert "SortMergeJoin" in plan and plan.count(" Sort [") == 1
 
 
+def test_order_lines_are_joined_once(spark):
+    part = spark.createDataFrame([(1, "a", 1), (2, "b", 2)], "p_partkey bigint, p_name string, p_size int")
+    lines = spark.createDataFrame([(1, 1, 1, 3.0), (1, 2, 2, 4.0)], "l_orderkey bigint, l_linenumber int, l_partkey bigint, l_quantity double")
+    edges = part_graph(part, lines).edges
+    assert [tuple(r) for r in edges.collect()] == [(1, 2, 4)]
+    assert edges.inputFiles() and all("part-sequence" in f for f in edges.inputFiles())
+
+
 def test_every_route_is_written_once(spark):
     """A dearer first route to 3 is followed by two cheaper ones; the rounds must not carry routes along."""
     e = spark.createDataFrame([(1, 3, 9), (1, 2, 1), (2, 3, 5), (2, 4, 1), (4, 3, 1), (3, 5, 1)], "src bigint, dst bigint, weight int")
