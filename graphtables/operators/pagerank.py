@@ -10,7 +10,7 @@ How it runs on Spark
 --------------------
 * The edge table is reduced once to ``(src, dst, share)`` with ``share = 1 / out_degree``:
   out-degrees are a partial aggregate and are joined back on ``src``; the result is cached
-  hash-partitioned by ``src``, so every round shuffles only its small frontier into it.
+  by ``src`` and in its order, so every round shuffles and sorts only its frontier, never the edges.
 * A round touches only the vertices that changed: the frontier ``(id, delta)`` of the last
   round is joined to the edges, messages are summed per destination (partial aggregation, so
   a celebrity receiving a tenth of all messages is pre-summed on every map task), and the
@@ -23,12 +23,13 @@ How it runs on Spark
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..graph import Graph
+from ..session import keep
 from .rounds import RoundStore
+from .spread import SpreadEdges
 
 RESET = 0.15
 
@@ -53,14 +54,14 @@ def pagerank(graph: Graph, tol: float, reset: float = RESET, state_dir: str | No
     store = RoundStore(spark, "pagerank", state_dir, {"tol": tol, "reset": reset},
                        {"delta": {"active": F.col("delta") > tol}}, graph.edges)
     damping = 1.0 - reset
-    shares = edge_shares(graph.edges).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    # Kept, since a part of a graph may be costly to select and is read several times.
+    with SpreadEdges(edge_shares(keep(graph.edges.select("src", "dst"), "pagerank-edges"))) as shares:
         r = store.last_round("delta")
         if r is None:
             r, active = 0, 0
             if reset > tol:
                 # Round 1: every vertex is active with delta = reset.
-                msgs = shares.groupBy(F.col("dst").alias("id")).agg(
+                msgs = shares.edges.groupBy(F.col("dst").alias("id")).agg(
                     (F.sum("share") * F.lit(reset * damping)).alias("delta"))
                 r, active = 1, store.commit(1, "delta", msgs)["active"]
         else:
@@ -69,13 +70,11 @@ def pagerank(graph: Graph, tol: float, reset: float = RESET, state_dir: str | No
             if r >= max_rounds:
                 raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
             frontier = store.read("delta", r).where(F.col("delta") > tol).withColumnRenamed("id", "src")
-            msgs = (frontier.join(shares, "src")
+            msgs = (shares.leaving(frontier)
                     .groupBy(F.col("dst").alias("id"))
                     .agg((F.sum(F.col("delta") * F.col("share")) * F.lit(damping)).alias("delta")))
             r += 1
             active = store.commit(r, "delta", msgs)["active"]
-    finally:
-        shares.unpersist()
 
     ids = graph.vertices.select("id")
     deltas = store.read_all_or_none("delta")
@@ -85,7 +84,7 @@ def pagerank(graph: Graph, tol: float, reset: float = RESET, state_dir: str | No
         gained = deltas.groupBy("id").agg(F.sum("delta").alias("_gain"))
         ranks = ids.join(gained, "id", "left").select(
             "id", (F.lit(reset) + F.coalesce(F.col("_gain"), F.lit(0.0))).alias("rank"))
-    return rescale(ranks)
+    return rescale(keep(ranks, "pagerank-ranks"))
 
 
 def rescale(ranks: DataFrame) -> DataFrame:

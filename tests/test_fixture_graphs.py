@@ -118,6 +118,19 @@ def test_cached_edges_are_not_sorted_again(spark):
     assert "SortMergeJoin" in plan and plan.count(" Sort [") == 1
 
 
+def test_ranks_select_their_edges_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    edges = spark.createDataFrame([(1, 2), (2, 1), (2, 3)], "src bigint, dst bigint")
+    ranks = pagerank(Graph(spark.range(1, 4), edges.mapInArrow(counted, edges.schema)), 0.01)
+    assert ranks.count() == 3 and seen.value == 3
+
+
 def test_order_lines_are_joined_once(spark):
     part = spark.createDataFrame([(1, "a", 1), (2, "b", 2)], "p_partkey bigint, p_name string, p_size int")
     lines = spark.createDataFrame([(1, 1, 1, 3.0), (1, 2, 2, 4.0)], "l_orderkey bigint, l_linenumber int, l_partkey bigint, l_quantity double")
