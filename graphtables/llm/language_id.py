@@ -117,10 +117,11 @@ class Lattice:
 class Unigrams:
     """Scores texts with piece probabilities, one column per language.
 
-    ``max_words`` bounds the memory of scored words; a full memory is emptied and fills again.
+    ``max_words`` bounds the memory of scored words, to about 100 MB by default and in every Python worker; a full
+    memory is emptied and fills again.
     """
 
-    def __init__(self, pieces: list[str], chances: np.ndarray, max_words: int = 1_000_000):
+    def __init__(self, pieces: list[str], chances: np.ndarray, max_words: int = 250_000):
         self.lattice, self.max_words = Lattice(pieces), max_words
         self.chances = np.vstack([chances, np.full(chances.shape[1], UNKNOWN)])
         self.find_words = find_all(WORD)

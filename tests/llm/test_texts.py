@@ -156,3 +156,11 @@ def test_personal_data_is_learned_from_every_proposal(spark, monkeypatch):
     proposals = sum(len(personal_data.proposals(text)) for text in texts)
     personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
     assert proposals > 25_000 and fitted[0] > 0.78 * proposals
+
+
+def test_scored_words_take_bounded_memory():
+    """The words are made up: numbers written in letters."""
+    model = language_id.Unigrams(["a"], np.array([[0.5]]))
+    for start in range(0, 300_000, 20_000):
+        model.texts([" ".join(str(n).translate(str.maketrans("0123456789", "abcdefghij")) for n in range(start, start + 20_000))])
+    assert len(model.known) < 270_000
