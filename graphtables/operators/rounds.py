@@ -34,8 +34,8 @@ def _child(base: str, name: str) -> str:
 class RoundStore:
     """Round tables of one run of an iterative job.
 
-    ``metrics`` maps a table name to named row predicates (``{"active": F.col("delta") > tol}``);
-    the number of rows satisfying each is observed whenever a round of that table is written.
+    ``metrics`` maps a table name to named row predicates (``{"active": F.col("delta") > tol}``) or whole numbers;
+    the number of rows satisfying each, or the sum, is observed whenever a round of that table is written.
 
     A ``state_dir`` is bound to the ``params`` and ``edges`` it was first used with: going on with another
     graph or source raises ``ValueError``.  Limits on the number of rounds are no such parameters, so a
@@ -109,7 +109,7 @@ class RoundStore:
         obs, out = None, df
         if metrics:
             obs = Observation(f"{self.job}-{name}-{round_no}-{uuid.uuid4().hex[:6]}")
-            out = out.observe(obs, *[F.count_if(pred).alias(k) for k, pred in metrics.items()])
+            out = out.observe(obs, *[F.sum(pred.cast("bigint")).alias(k) for k, pred in metrics.items()])
         folder = _child(self._path(name), f"round={round_no}/attempt={uuid.uuid4().hex[:12]}")
         with freed_shuffles(self.spark):
             out.write.parquet(folder)
@@ -125,7 +125,7 @@ class RoundStore:
         key = (name, round_no)
         if key not in self._stats:
             metrics = self.metrics.get(name, {})
-            row = self.read(name, round_no).agg(*[F.count_if(pred).alias(k) for k, pred in metrics.items()]).first()
+            row = self.read(name, round_no).agg(*[F.sum(pred.cast("bigint")).alias(k) for k, pred in metrics.items()]).first()
             self._stats[key] = {k: int(row[k] or 0) for k in metrics}
         return self._stats[key]
 

@@ -22,9 +22,12 @@ class SpreadEdges:
     A partition holds at most about ``1 / pieces`` of all edges of one vertex above its other rows;
     by default there are four pieces for each shuffle partition.  At most ``pieces`` vertices can have
     more edges than that, so the table of dealt vertices is small at any size.
+
+    With ``packed``, a row of the cache holds all ``dst`` of its vertex or share.  A round with few senders
+    then looks through as many rows as there are vertices, not edges.
     """
 
-    def __init__(self, edges: DataFrame, pieces: int | None = None):
+    def __init__(self, edges: DataFrame, pieces: int | None = None, packed: bool = False):
         spark = edges.sparkSession
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         pieces = pieces or 4 * parts
@@ -40,14 +43,22 @@ class SpreadEdges:
             self._keys = ["src", SHARE]
             edges = edges.join(self._hot, "src", "left").withColumn(
                 SHARE, F.pmod(F.xxhash64("dst"), F.coalesce(SHARES, F.lit(1))).cast("int")).drop(SHARES)
-        self.edges = edges.repartition(parts, *self._keys).sortWithinPartitions(*self._keys).persist(StorageLevel.MEMORY_AND_DISK)
+        edges = edges.repartition(parts, *self._keys)
+        self._packed = packed
+        if packed:
+            edges = edges.groupBy(*self._keys).agg(F.collect_list("dst").alias("dst"))
+        self.edges = edges.sortWithinPartitions(*self._keys).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def leaving(self, senders: DataFrame, few: bool = False) -> DataFrame:
+        """Every edge of the senders (one row for each ``src``) with the columns of both.
 
-    def leaving(self, senders: DataFrame) -> DataFrame:
-        """Every edge of the senders (one row for each ``src``) with the columns of both."""
+        ``few`` senders are sent to every partition instead of being shuffled and sorted.
+        """
         if self._hot is not None:
             senders = senders.join(self._hot, "src", "left").withColumn(
                 SHARE, F.explode(F.sequence(F.lit(0), F.coalesce(SHARES, F.lit(1)) - 1))).drop(SHARES)
-        return senders.join(self.edges, self._keys).drop(SHARE)
+        found = (F.broadcast(senders) if few else senders).join(self.edges, self._keys).drop(SHARE)
+        return found.withColumn("dst", F.explode("dst")) if self._packed else found
 
     def close(self) -> None:
         self.edges.unpersist()

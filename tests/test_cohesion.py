@@ -78,6 +78,25 @@ def test_core_numbers_go_on_after_a_stop(spark, rings, monkeypatch):
         cohesion.core_numbers(graph(spark, vertices, edges[1:]), state)
 
 
+def test_core_numbers_leave_links_of_well_held_accounts_alone(spark, monkeypatch):
+    # A chain that unravels link by link, every account of which also follows the hub of a firm group.
+    firm = [(a, b) for a in range(6) for b in range(a)]
+    edges = firm + [(v, v + 1) for v in range(10, 40)] + [(v, 0) for v in range(10, 41)]
+    edges += [(v, v + 2) for v in range(10, 39)]
+    asked, leaving = [], SpreadEdges.leaving
+
+    def watched(spread, senders, *few):
+        if "core" in senders.columns:
+            asked.append({r.src for r in senders.collect()})
+        return leaving(spread, senders, *few)
+
+    monkeypatch.setattr(SpreadEdges, "leaving", watched)
+    vertices = [*range(6), *range(10, 41)]
+    got = {r.id: r.core for r in cohesion.core_numbers(graph(spark, vertices, edges)).collect()}
+    assert got == bf.core_numbers(vertices, edges)
+    assert len(asked) > 3 and not any(0 in ids for ids in asked)
+
+
 @pytest.fixture(scope="module")
 def hub(spark):
     """One account that 3,000 others follow, in pairs that follow each other."""
