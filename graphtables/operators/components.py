@@ -10,8 +10,9 @@ by is its component.  The first pivot is a vertex with many edges in and out, wh
 usually by far the largest.  After that, every vertex left is a pivot at once: each takes the first
 pivot, in a random order, that reaches it, and only edges within such a region matter from then on.
 A random order keeps the number of passes near the logarithm of the longest chain of components.
-Vertices that nothing enters or leaves are components of their own and are trimmed before each pass.
-Most edges go in the first pass, so it takes their cached copies to tell regions and what is left.
+Vertices that nothing enters or leaves are components of their own and are trimmed before each further pass.
+With one pivot, what it reaches and what reaches it are found apart, so the first pass, which has most of
+the edges, never looks up regions for them and takes what is left from their cached copy.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..graph import Graph
-from ..session import new_state_dir
+from ..session import keep, new_state_dir
 from .labels import label_store, lowest_labels
 from .rounds import RoundStore
 from .spread import SpreadEdges
@@ -55,6 +56,14 @@ def _central_vertex(edges: DataFrame) -> DataFrame:
     return degrees.orderBy(F.desc("n"), "id").limit(1).select("id", F.lit(0).cast("bigint").alias("label"))
 
 
+def _commit_found(store: RoundStore, n: int, found: DataFrame) -> DataFrame:
+    """Write the components of pass ``n``, one for each label, and return the ids in them."""
+    if "found" not in store.tables(n):
+        lowest = found.groupBy("label").agg(F.min("id").alias("component"))
+        store.commit(n, "found", found.join(lowest, "label").select("id", "component"))
+    return store.read("found", n).select("id")
+
+
 def strongly_connected_components(graph: Graph, state_dir: str | None = None) -> DataFrame:
     """``(id, component)``: the smallest id among the vertices that reach this one and are reached by it.
 
@@ -64,12 +73,10 @@ def strongly_connected_components(graph: Graph, state_dir: str | None = None) ->
     base = state_dir or new_state_dir(graph.edges.sparkSession, "strong-components")
     store = RoundStore(graph.edges.sparkSession, "strong-components", base, {}, {"edges": {"size": F.lit(True)}},
                        graph.edges.select("src", "dst") if state_dir else None)
-    n = store.last_round("edges")
-    if n is None:
-        n = 0
-        store.commit(0, "edges", _trimmed(graph.edges.where("src != dst").select("src", "dst").distinct()))
-    while store.stats("edges", n)["size"]:
-        edges = store.read("edges", n)
+    n = store.last_round("edges") or 0
+    while n == 0 or store.stats("edges", n)["size"]:
+        # Repeated edges reach no further, so they need no shuffle to be dropped.
+        edges = store.read("edges", n) if n else graph.edges.where("src != dst").select("src", "dst")
         # The hash gives every id a place of its own in an order that has nothing to do with the graph.
         seeds = (_central_vertex(edges) if n == 0 else
                  edges.select(F.col("src").alias("id")).distinct().withColumn("label", F.xxhash64("id")))
@@ -77,19 +84,27 @@ def strongly_connected_components(graph: Graph, state_dir: str | None = None) ->
             store.commit(n, "seeds", seeds)
         seeds = store.read("seeds", n)
         reached = _lowest_labels(edges, seeds, "forward", f"{base}/forward-{n}")
+        if n == 0:
+            turned = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+            with SpreadEdges(turned) as spread:
+                reaching = lowest_labels(spread, seeds, label_store(turned, "backward", f"{base}/backward-0"))
+                done = _commit_found(store, 0, reaching.join(reached.select("id"), "id", "left_semi"))
+                left = spread.edges.select("src").distinct().join(done.withColumnRenamed("id", "src"), "src", "left_anti")
+                open_edges = keep(spread.leaving(left).select(F.col("dst").alias("src"), F.col("src").alias("dst")).join(
+                    done.withColumnRenamed("id", "src"), "src", "left_anti"), "open-edges")
+            n = 1
+            store.commit(1, "edges", _trimmed(open_edges))
+            continue
         if "inside" not in store.tables(n):
-            # Edges between regions lie on no cycle.  The first pass leaves one more region: what was not reached.
-            regions = edges.join(reached.select(F.col("id").alias("src"), "label"), "src", "left").join(
-                reached.select(F.col("id").alias("dst"), F.col("label").alias("other")), "dst", "left")
-            store.commit(n, "inside", regions.where(F.col("label").eqNullSafe(F.col("other"))).select("src", "dst", "label"))
+            # Edges between regions lie on no cycle.
+            regions = edges.join(reached.select(F.col("id").alias("src"), "label"), "src").join(
+                reached.select(F.col("id").alias("dst"), F.col("label").alias("other")), "dst")
+            store.commit(n, "inside", regions.where("label = other").select("src", "dst", "label"))
         inside = store.read("inside", n)
         pivots = seeds.join(reached, ["id", "label"], "left_semi")
-        backwards = inside.where("label is not null").select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        backwards = inside.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
         found = _lowest_labels(backwards, pivots, "backward", f"{base}/backward-{n}")
-        if "found" not in store.tables(n):
-            lowest = found.groupBy("label").agg(F.min("id").alias("component"))
-            store.commit(n, "found", found.join(lowest, "label").select("id", "component"))
-        done = store.read("found", n).select("id")
+        done = _commit_found(store, n, found)
         open_edges = inside.select("src", "dst").join(done.withColumnRenamed("id", "src"), "src", "left_anti").join(
             done.withColumnRenamed("id", "dst"), "dst", "left_anti")
         n += 1

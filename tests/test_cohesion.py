@@ -45,6 +45,23 @@ def test_strong_components_of_a_chain_of_rings(spark, rings):
     assert strongly_connected_components(graph(spark, [], [])).count() == 0
 
 
+def test_strong_components_write_only_edges_left_open(spark, monkeypatch):
+    # A large ring with repeated edges, which the first pass settles, and a small one behind it.
+    edges = [(v, (v + 1) % 500) for v in range(500)] * 2 + [(0, v) for v in range(2, 500)] + [(v, 0) for v in range(1, 499)] + [(7, 600), (600, 601), (601, 602), (602, 600)]
+    sizes, commit = {}, rounds.RoundStore.commit
+
+    def watched(store, r, name, df):
+        stats = commit(store, r, name, df)
+        if name in ("edges", "inside"):
+            sizes[name, r] = store.read(name, r).count()
+        return stats
+
+    monkeypatch.setattr(rounds.RoundStore, "commit", watched)
+    got = {r.id: r.component for r in strongly_connected_components(graph(spark, [*range(500), 600, 601, 602], edges)).collect()}
+    assert got == {v: 0 if v < 500 else 600 for v in got} and len(got) == 503
+    assert max(sizes.values()) == 3
+
+
 def test_strong_components_of_the_follow_graph(spark, odd_dir):
     vertices, rows = follow_graph_rows(odd_dir)
     edges = [(s, d) for s, d, _ in rows]
